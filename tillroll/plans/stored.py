@@ -54,7 +54,7 @@ def dedupe_fact(fact: DataFrame) -> DataFrame:
     """
     latest = fact.groupBy(*FACT_KEY).agg(F.max("loaded_at").alias("loaded_at"))
     kept = fact.join(latest, [*FACT_KEY, "loaded_at"], "left_semi")
-    return kept.distinct().select(*fact.columns)
+    return kept.distinct().select(*FACT_KEY, *[c for c in fact.columns if c not in FACT_KEY])
 
 
 def star_sales(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
