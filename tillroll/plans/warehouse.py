@@ -129,13 +129,22 @@ def _count(df: DataFrame) -> int:
     return df.count()
 
 
-def nds_builders(raw: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
+def category_combinations(raw: DataFrame) -> DataFrame:
+    """Distinct combinations of the category columns, kept for the lookup tables.
+
+    Their number is bounded by the product of the category domains, not by the
+    number of lines, so keeping them cached is cheap at any scale.
+    """
+    return raw.select(*CATEGORY_COLUMNS).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def nds_builders(raw: DataFrame, categories: DataFrame | None = None) -> list[tuple[str, Callable[[], DataFrame]]]:
     """(table, builder) of the ten normalised tables over `raw`.
 
     The seven lookup and segment tables are built from the distinct category
     combinations, which is far smaller than the lines.
     """
-    categories = raw.select(*CATEGORY_COLUMNS).distinct()
+    categories = categories if categories is not None else raw.select(*CATEGORY_COLUMNS).distinct()
     per_line = {"invoices", "invoice_items", "products"}
     out = []
     for name, build in normalized.NDS_TABLES:
@@ -144,9 +153,12 @@ def nds_builders(raw: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
     return out
 
 
-def dds_builders(raw: DataFrame, calendar: DataFrame, loaded_at: datetime) -> list[tuple[str, Callable[[], DataFrame]]]:
+def dds_builders(
+    raw: DataFrame, calendar: DataFrame, loaded_at: datetime, categories: DataFrame | None = None
+) -> list[tuple[str, Callable[[], DataFrame]]]:
+    """(table, builder) of the star tables over `raw`, dimensions first."""
     lookup = holiday_lookup(calendar)
-    categories = raw.select(*CATEGORY_COLUMNS).distinct()
+    categories = categories if categories is not None else raw.select(*CATEGORY_COLUMNS).distinct()
     return [
         ("dim_time", lambda: star.dim_time(raw, lookup)),
         ("dim_cities", lambda: star.dim_cities(categories)),
@@ -173,7 +185,11 @@ def _write_steps(target: str, layer: str, steps, done: dict[str, int], record) -
 
 def build_normalized_layer(raw: DataFrame, target: str) -> DataFrame:
     """Write the ten normalised tables from `raw` and return (table_name, row_count)."""
-    counts = _write_steps(target, NDS_LAYER, nds_builders(raw), {}, lambda *_: None)
+    categories = category_combinations(raw)
+    try:
+        counts = _write_steps(target, NDS_LAYER, nds_builders(raw, categories), {}, lambda *_: None)
+    finally:
+        categories.unpersist()
     return raw.sparkSession.createDataFrame(counts, COUNT_SCHEMA)
 
 
@@ -189,7 +205,12 @@ def build_star_schema(raw: DataFrame, calendar: DataFrame, target: str, loaded_a
     Fails on empty input. Dimensions and fact are replaced on every run.
     """
     require_lines(raw)
-    counts = _write_steps(target, DDS_LAYER, dds_builders(raw, calendar, loaded_at), {}, lambda *_: None)
+    categories = category_combinations(raw)
+    try:
+        steps = dds_builders(raw, calendar, loaded_at, categories)
+        counts = _write_steps(target, DDS_LAYER, steps, {}, lambda *_: None)
+    finally:
+        categories.unpersist()
     return raw.sparkSession.createDataFrame(counts, COUNT_SCHEMA)
 
 
@@ -284,8 +305,12 @@ def build_warehouse(
         record(RAW_TABLE, raw_rows)
     counts.append((RAW_TABLE, raw_rows))
     raw = read_raw(spark, target)
-    counts += _write_steps(target, NDS_LAYER, nds_builders(raw), done, record)
-    if not all(name in done for name in DDS_TABLES):
-        require_lines(raw)
-    counts += _write_steps(target, DDS_LAYER, dds_builders(raw, calendar, loaded_at), done, record)
+    categories = category_combinations(raw)
+    try:
+        counts += _write_steps(target, NDS_LAYER, nds_builders(raw, categories), done, record)
+        if not all(name in done for name in DDS_TABLES):
+            require_lines(raw)
+        counts += _write_steps(target, DDS_LAYER, dds_builders(raw, calendar, loaded_at, categories), done, record)
+    finally:
+        categories.unpersist()
     return spark.createDataFrame(counts, COUNT_SCHEMA)
