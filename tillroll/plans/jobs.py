@@ -466,3 +466,19 @@ def audit_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored.not_null_audit(_stored(spark, source_dir))
+
+
+def _current_star_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored fact rows with rerun copies removed, joined to current dimension rows."""
+    tables = _stored(spark, source_dir)
+    return stored.star_sales(stored.dedupe_fact(tables["fact_sales"]), tables)
+
+
+def warehouse_customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer segment figures from the stored warehouse, copies removed."""
+    return reports.customer_segments(_current_star_sales(spark, source_dir))
+
+
+def warehouse_product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product margin from the stored warehouse, copies removed."""
+    return reports.product_margin(_current_star_sales(spark, source_dir))

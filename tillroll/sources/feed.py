@@ -107,57 +107,102 @@ def counted_lines(feed: DataFrame) -> DataFrame:
     return chosen.distinct()
 
 
+def _typed_columns() -> dict:
+    """Typed value of every sale field, from the landed text."""
+    typed = {c: exact_text(c) for c in TEXT_COLUMNS}
+    typed.update({c: parse_decimal(parse_cell(c)) for c in AMOUNT_COLUMNS})
+    typed["quantity"] = parse_int(parse_cell("quantity"))
+    typed["date"] = parse_mdy_date(parse_cell("date"))
+    typed["rating"] = parse_decimal(parse_cell("rating"))
+    return typed
+
+
+# Reject reasons by code; 0 is a loadable line.
+REASONS = (None, MISSING_FIELD, BAD_DATE, BAD_NUMBER, BAD_RATING)
+
+
+def _reason_code(typed: dict) -> F.Column:
+    """0 for a loadable line, else the index in REASONS of the first failing check."""
+    missing_field = F.lit(False)
+    for c in REQUIRED_TEXT:
+        missing_field = missing_field | typed[c].isNull()
+    bad_number = typed["quantity"].isNull()
+    for c in AMOUNT_COLUMNS:
+        bad_number = bad_number | typed[c].isNull()
+    bad_rating = parse_cell("rating").isNotNull() & typed["rating"].isNull()
+    return (
+        F.when(missing_field, F.lit(1))
+        .when(typed["date"].isNull(), F.lit(2))
+        .when(bad_number, F.lit(3))
+        .when(bad_rating, F.lit(4))
+        .otherwise(F.lit(0))
+    )
+
+
+def _reason_name(code: F.Column) -> F.Column:
+    return F.element_at(F.array(*[F.lit(r).cast("string") for r in REASONS]), code + 1)
+
+
+def judged_lines(feed: DataFrame) -> DataFrame:
+    """Counted lines as landed, each with `_reason_code` (0 when loadable).
+
+    The code is computed inside the copy-removing aggregate, once per landed row and
+    before the shuffle; filtering on it afterwards cannot be pushed back below the
+    aggregate, so the cells are not parsed a second time to decide validity.
+    """
+    require_columns(feed)
+    latest = latest_deliveries(feed)
+    chosen = feed.select("batch_id", "received_at", "line_no", *SALE_COLUMNS).join(
+        latest, ["batch_id", "received_at"], "left_semi"
+    )
+    keys = ["batch_id", "received_at", "line_no", *SALE_COLUMNS]
+    return chosen.groupBy(*keys).agg(F.max(_reason_code(_typed_columns())).alias("_reason_code"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type every field and attach `reject_reason`, null for a loadable line.
+    """Type every field of landed lines and attach `reject_reason`, null when loadable.
 
     Text fields keep their exact text; a cell that is empty or `NA` after white space
     is stripped is null. Numbers and dates are parsed from the stripped text.
     """
-    date_text = parse_cell("date")
-    rating_text = parse_cell("rating")
-    typed = {c: exact_text(c) for c in TEXT_COLUMNS}
-    typed.update({c: parse_decimal(parse_cell(c)) for c in AMOUNT_COLUMNS})
-    typed["quantity"] = parse_int(parse_cell("quantity"))
-    typed["date"] = parse_mdy_date(date_text)
-    typed["rating"] = parse_decimal(rating_text)
-    out = lines.select(
+    typed = _typed_columns()
+    return lines.select(
         "batch_id",
         "received_at",
         "line_no",
         *[typed[c].alias(c) for c in SALE_COLUMNS],
-        rating_text.isNotNull().alias("_has_rating"),
+        _reason_name(_reason_code(typed)).alias("reject_reason"),
     )
-    missing_field = F.lit(False)
-    for c in REQUIRED_TEXT:
-        missing_field = missing_field | F.col(c).isNull()
-    bad_number = F.col("quantity").isNull()
-    for c in AMOUNT_COLUMNS:
-        bad_number = bad_number | F.col(c).isNull()
-    reason = (
-        F.when(missing_field, F.lit(MISSING_FIELD))
-        .when(F.col("date").isNull(), F.lit(BAD_DATE))
-        .when(bad_number, F.lit(BAD_NUMBER))
-        .when(F.col("_has_rating") & F.col("rating").isNull(), F.lit(BAD_RATING))
+
+
+def _typed_judged(judged: DataFrame) -> DataFrame:
+    typed = _typed_columns()
+    return judged.select(
+        "batch_id",
+        "received_at",
+        "line_no",
+        *[typed[c].alias(c) for c in SALE_COLUMNS],
+        _reason_name(F.col("_reason_code")).alias("reject_reason"),
+        "_reason_code",
     )
-    return out.withColumn("reject_reason", reason).drop("_has_rating")
 
 
 def parsed_feed(feed: DataFrame) -> DataFrame:
-    """Counted lines of the feed, typed, with their reject reason."""
-    return parse_lines(counted_lines(feed))
+    """Counted lines of the feed, typed, with their reject reason (null if loadable)."""
+    return _typed_judged(judged_lines(feed)).drop("_reason_code")
 
 
 def valid_lines(feed: DataFrame) -> DataFrame:
     """Loadable lines of the feed, typed, under the raw table's columns (no stamp)."""
-    return parsed_feed(feed).filter(F.col("reject_reason").isNull()).select(*LINE_COLUMNS)
+    judged = judged_lines(feed)
+    return _typed_judged(judged.filter(F.col("_reason_code") == 0)).select(*LINE_COLUMNS)
 
 
 def quarantined_lines(feed: DataFrame) -> DataFrame:
     """Counted lines that cannot be loaded, with the first failing reason."""
-    return (
-        parsed_feed(feed)
-        .filter(F.col("reject_reason").isNotNull())
-        .select("batch_id", "received_at", "line_no", F.col("reject_reason").alias("reason"))
+    judged = judged_lines(feed).filter(F.col("_reason_code") > 0)
+    return judged.select(
+        "batch_id", "received_at", "line_no", _reason_name(F.col("_reason_code")).alias("reason")
     )
 
 
