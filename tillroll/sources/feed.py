@@ -143,12 +143,19 @@ def _reason_name(code: F.Column) -> F.Column:
     return F.element_at(F.array(*[F.lit(r).cast("string") for r in REASONS]), code + 1)
 
 
-def judged_lines(feed: DataFrame) -> DataFrame:
-    """Counted lines as landed, each with `_reason_code` (0 when loadable).
+# Fields whose typed value is computed once, in the judging aggregate.
+PARSED_COLUMNS = ("unit_price", "quantity", "tax_5percent", "total", "date", "cogs", "gross_margin_percent", "gross_income", "rating")
+
 
-    The code is computed inside the copy-removing aggregate, once per landed row and
-    before the shuffle; filtering on it afterwards cannot be pushed back below the
-    aggregate, so the cells are not parsed a second time to decide validity.
+def judged_lines(feed: DataFrame) -> DataFrame:
+    """Counted lines as landed, each with `_reason_code` (0 when loadable) and the
+    parsed value `_v_<field>` of every numeric and date field.
+
+    Copies are removed first (a hash aggregate over the whole row, combined
+    map-side). A second aggregate on the same keys then judges each distinct line; it
+    needs no new shuffle, so the parsing runs in every post-shuffle task, once per
+    line, however few files the feed arrives in. Filtering on the code afterwards
+    cannot be pushed below the aggregate, so no cell is parsed twice.
     """
     require_columns(feed)
     latest = latest_deliveries(feed)
@@ -156,7 +163,12 @@ def judged_lines(feed: DataFrame) -> DataFrame:
         latest, ["batch_id", "received_at"], "left_semi"
     )
     keys = ["batch_id", "received_at", "line_no", *SALE_COLUMNS]
-    return chosen.groupBy(*keys).agg(F.max(_reason_code(_typed_columns())).alias("_reason_code"))
+    typed = _typed_columns()
+    # After the distinct each group is one row, so sum and max just pass values on.
+    return chosen.distinct().groupBy(*keys).agg(
+        F.sum(_reason_code(typed)).cast("int").alias("_reason_code"),
+        *[F.max(typed[c]).alias(f"_v_{c}") for c in PARSED_COLUMNS],
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -177,6 +189,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _typed_judged(judged: DataFrame) -> DataFrame:
     typed = _typed_columns()
+    typed.update({c: F.col(f"_v_{c}") for c in PARSED_COLUMNS})
     return judged.select(
         "batch_id",
         "received_at",
