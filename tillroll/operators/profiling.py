@@ -66,17 +66,25 @@ def _long_values(df: DataFrame, columns: list[str], value_type: str) -> DataFram
 
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per column: count, mean, std (sample; null below 2 values), min,
-    exact quartiles q25, q50, q75 and max, over the non-null values."""
+    exact quartiles q25, q50, q75 and max, over the non-null values.
+
+    The moments are one wide aggregate over the rows; the quartiles come from the
+    (column, value, count) table of `exact_quantiles`.
+    """
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(_q(c)).cast("double")
+        n = F.count(v)
+        aggs += [
+            n.cast("bigint").alias(f"_n{i}"),
+            F.try_divide(F.sum(F.col(_q(c)).cast("decimal(28,6)")).cast("double"), n.cast("double")).alias(f"_mean{i}"),
+            F.when(n >= 2, F.stddev_samp(v)).alias(f"_std{i}"),
+            F.min(v).alias(f"_min{i}"),
+            F.max(v).alias(f"_max{i}"),
+        ]
+    entries = [(c, [f"_n{i}", f"_mean{i}", f"_std{i}", f"_min{i}", f"_max{i}"]) for i, c in enumerate(columns)]
+    moments = _stack(df.agg(*aggs), entries, ["column_name", "count", "mean", "std", "min", "max"])
     longv = _long_values(df, columns, "double")
-    moments = longv.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("count"),
-        F.try_divide(
-            F.sum(F.col("value").cast("decimal(28,6)")).cast("double"), F.count(F.lit(1)).cast("double")
-        ).alias("mean"),
-        F.when(F.count(F.lit(1)) >= 2, F.stddev_samp("value")).alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
     quartiles = exact_quantiles(longv, ["column_name"], "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
     return moments.join(quartiles.drop("n"), "column_name", "left").select(
         "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
