@@ -6,12 +6,16 @@ so each partition holds one contiguous slice of the global order, numbered local
 and shifted by the sizes of the slices before it. The table of slice sizes has one
 row per partition, so broadcasting it is bounded by the partition count.
 
-The numbered slices are checkpointed before the sizes are taken, so the local numbers
-and the sizes come from the same stored rows even if a task or an executor is lost.
+The numbered slices are checkpointed before the slice sizes are taken: range bounds
+are sampled per plan, so the local numbers and the sizes must come from the same
+stored rows, which also keeps them consistent if a task or an executor is lost. An
+input that is not a plain read of stored data is kept (memory, then disk) while it is
+sampled and numbered, so it is computed once.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,30 +29,37 @@ def _cols(names) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def numbered_slices(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
+def numbered_slices(df: DataFrame, order: list, partitions: int | None = None, stored: bool = False) -> DataFrame:
     """Range-partition `df` on `order`, sort each slice, and number rows locally.
 
     Adds `_slice` (the slice index, which follows the global order) and `_pos` (0-based
-    position in the slice). The result is checkpointed.
+    position in the slice). The result is checkpointed. `stored` says `df` is a plain
+    read of stored data, which is cheap to read twice (once to sample the ranges).
     """
     spark: SparkSession = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or partition_count(spark)
-    ordered = df.repartitionByRange(n, *_cols(order)).sortWithinPartitions(*_cols(order))
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_slice"),
-        (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION_MASK))).alias("_pos"),
-    )
-    return tagged.checkpoint(eager=True)
-
-
-def assign_row_ids(df: DataFrame, order: list, id_col: str, start: int = 0) -> DataFrame:
+    source = df if stored else df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered = source.repartitionByRange(n, *_cols(order)).sortWithinPartitions(*_cols(order))
+        tagged = ordered.select(
+            "*",
+            F.spark_partition_id().alias("_slice"),
+            (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION_MASK))).alias("_pos"),
+        )
+        return tagged.checkpoint(eager=True)
+    finally:
+        if not stored:
+            source.unpersist()
+
+
+def assign_row_ids(df: DataFrame, order: list, id_col: str, start: int = 0, stored: bool = False) -> DataFrame:
     """Number rows `start, start + 1, ...` without gaps in the order of `order`.
 
-    `order` should be unique per row for the numbering to be reproducible.
+    `order` should be unique per row for the numbering to be reproducible; `stored`
+    says `df` is a plain read of stored data (see `numbered_slices`).
     """
-    slices = numbered_slices(df, order)
+    slices = numbered_slices(df, order, stored=stored)
     sizes = slices.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_slice",
@@ -64,14 +75,14 @@ def assign_row_ids(df: DataFrame, order: list, id_col: str, start: int = 0) -> D
     )
 
 
-def running_weight_before(df: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
+def running_weight_before(df: DataFrame, keys: list[str], value: str, weight: str, stored: bool = False) -> DataFrame:
     """Add `_before`: the sum of `weight` over rows of the same `keys` with a smaller `value`.
 
     `(keys, value)` must be unique per row, as after a group-by. Rows are
     range-partitioned on `(keys, value)`; the running sum inside a slice uses a window
     partitioned by slice and keys, and the slices before it supply the offset.
     """
-    slices = numbered_slices(df, [*keys, value])
+    slices = numbered_slices(df, [*keys, value], stored=stored)
     per_slice = slices.groupBy("_slice", *keys).agg(F.sum(weight).alias("_slice_weight"))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_slice.select(

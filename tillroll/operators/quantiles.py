@@ -37,8 +37,8 @@ def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def quantiles_from_counts(counts: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
-    """Quantiles per group from a (keys, _v, _w) table; see `exact_quantiles`."""
-    ranked = running_weight_before(counts, keys, "_v", "_w")
+    """Quantiles per group from a checkpointed (keys, _v, _w) table; see `exact_quantiles`."""
+    ranked = running_weight_before(counts, keys, "_v", "_w", stored=True)
     sizes = counts.groupBy(*keys).agg(F.sum("_w").alias("n"))
     with_n = ranked.join(sizes, keys) if keys else ranked.crossJoin(F.broadcast(sizes))
     positions = {}

@@ -109,10 +109,11 @@ def nds_invoices(lines: DataFrame) -> DataFrame:
     )
 
 
-def nds_invoice_items(lines: DataFrame) -> DataFrame:
+def nds_invoice_items(lines: DataFrame, stored: bool = False) -> DataFrame:
     """One item per line, numbered from 0 without gaps in (invoice_id, date,
-    batch_id, line_no) order, with product key, quantity and rounded measures."""
-    numbered = assign_row_ids(lines, LINE_ORDER, "item_id", start=0)
+    batch_id, line_no) order, with product key, quantity and rounded measures.
+    `stored` says `lines` is a plain read of the stored raw table."""
+    numbered = assign_row_ids(lines, LINE_ORDER, "item_id", start=0, stored=stored)
     return numbered.select(
         "item_id",
         "invoice_id",

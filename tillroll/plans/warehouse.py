@@ -139,7 +139,8 @@ def category_combinations(raw: DataFrame) -> DataFrame:
 
 
 def nds_builders(raw: DataFrame, categories: DataFrame | None = None) -> list[tuple[str, Callable[[], DataFrame]]]:
-    """(table, builder) of the ten normalised tables over `raw`.
+    """(table, builder) of the ten normalised tables over `raw`, a read of the stored
+    raw table.
 
     The seven lookup and segment tables are built from the distinct category
     combinations, which is far smaller than the lines.
@@ -148,6 +149,9 @@ def nds_builders(raw: DataFrame, categories: DataFrame | None = None) -> list[tu
     per_line = {"invoices", "invoice_items", "products"}
     out = []
     for name, build in normalized.NDS_TABLES:
+        if name == "invoice_items":
+            out.append((name, lambda: normalized.nds_invoice_items(raw, stored=True)))
+            continue
         source = raw if name in per_line else categories
         out.append((name, (lambda b=build, s=source: b(s))))
     return out
@@ -166,7 +170,7 @@ def dds_builders(
         ("dim_customers", lambda: star.dim_customers(categories)),
         ("dim_products", lambda: star.dim_products(raw)),
         ("dim_payment_methods", lambda: star.dim_payment_methods(categories)),
-        ("fact_sales", lambda: star.fact_sales(raw, loaded_at)),
+        ("fact_sales", lambda: star.fact_sales(raw, loaded_at, stored=True)),
     ]
 
 

@@ -12,6 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import TARGET_ROOT_SETTING, partition_count
+
 # Names of the landed and stored tables this library reads.
 SALES_FEED = "sales_feed"
 HOLIDAY_CALENDAR = "holiday_calendar"
@@ -24,9 +26,6 @@ DWH_DIM_PRODUCTS = "dwh_dim_products"
 DWH_DIM_PAYMENT_METHODS = "dwh_dim_payment_methods"
 DWH_DIM_TIME = "dwh_dim_time"
 
-# Setting that names the root folder for result tables; unset, results go under the
-# session's warehouse folder.
-TARGET_ROOT_SETTING = "tillroll.target.dir"
 
 
 def source_path(source_dir: str, name: str) -> str:
@@ -76,8 +75,6 @@ def replace_partitions(
     partition is large, in which case `spread_by` splits it over several tasks, so a
     partition holding a third of the rows does not land in a single task.
     """
-    from tillroll.session import partition_count
-
     spread = df.repartitionByRange(partition_count(df.sparkSession), *partition_by, *spread_by)
     (
         spread.write.mode("overwrite")
