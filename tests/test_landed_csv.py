@@ -1,4 +1,4 @@
-"""A landed CSV file with the original headers loads through the feed rules, and the
+"""A landed CSV file with the usual sales headers loads through the feed rules, and the
 seven-line file gives its hand-computed figures."""
 
 from __future__ import annotations

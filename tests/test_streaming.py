@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-import pyarrow.compute as pc
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -14,17 +14,20 @@ from tillroll.streaming.feed_stream import FeedStreamSink, landed_feed_stream, r
 
 
 def _land_in_arrival_order(source: str, landing: str, files: int) -> list[str]:
-    """Split the feed into `files` Parquet files by received_at, oldest first."""
-    table = pq.read_table(source).sort_by("received_at")
-    step = -(-table.num_rows // files)
+    """Split the feed into about `files` Parquet files in received_at order; every
+    delivery (batch_id, received_at) lands whole in one file, as a landed file does."""
+    table = pq.read_table(source)
+    frame = table.to_pandas()
+    deliveries = frame[["received_at", "batch_id"]].drop_duplicates().sort_values(["received_at", "batch_id"])
+    per_file = -(-len(deliveries) // files)
+    deliveries["file"] = [i // per_file for i in range(len(deliveries))]
+    frame = frame.merge(deliveries, on=["received_at", "batch_id"])
     paths = []
-    for i in range(files):
-        part = table.slice(i * step, step)
-        if part.num_rows:
-            path = os.path.join(landing, f"feed_{i:03d}.parquet")
-            paths.append(path)
-            pq.write_table(part, path)
-    assert pc.sum(pc.is_null(table["received_at"])).as_py() == 0
+    for number, part in frame.groupby("file"):
+        path = os.path.join(landing, f"feed_{number:03d}.parquet")
+        pq.write_table(pa.Table.from_pandas(part.drop(columns="file"), schema=table.schema, preserve_index=False), path)
+        paths.append(path)
+    assert sum(pq.read_metadata(p).num_rows for p in paths) == table.num_rows
     return paths
 
 

@@ -1,7 +1,8 @@
 """Continuous loading of landed sales files with Structured Streaming.
 
-Landed files are read with the file stream source; every micro-batch goes through
-`foreachBatch`, which applies the same rules as the batch load:
+Landed files are read with the file stream source; a delivery of a sales file arrives
+as one landed file, so it is never split across micro-batches. Every micro-batch goes
+through `foreachBatch`, which applies the same rules as the batch load:
 
 * within the micro-batch, only the latest delivery of each file (`batch_id`) counts,
   and a delivery older than one already loaded is ignored (a delivery log records
