@@ -17,7 +17,7 @@ from tillroll.operators import profiling
 from tillroll.operators.holidays import holiday_lookup, tag_holidays
 from tillroll.plans import normalized, reports, star, stored, warehouse
 from tillroll.sources import holidays as holiday_sources
-from tillroll.sources.feed import valid_lines
+from tillroll.sources.feed import NUMERIC_COLUMNS, valid_lines
 from tillroll.sources.tables import (
     DWH_DIM_BRANCHES,
     DWH_DIM_CITIES,
@@ -182,16 +182,7 @@ def holiday_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Numeric sale fields, the text fields profiled as categories, and the category
 # fields whose value sets are listed.
-NUMERIC_FIELDS = [
-    "unit_price",
-    "quantity",
-    "tax_5percent",
-    "total",
-    "cogs",
-    "gross_margin_percent",
-    "gross_income",
-    "rating",
-]
+NUMERIC_FIELDS = list(NUMERIC_COLUMNS)
 TEXT_FIELDS = ["invoice_id", "branch", "city", "customer_type", "gender", "product_line", "date", "time", "payment"]
 CATEGORY_FIELDS = ["branch", "city", "customer_type", "gender", "product_line", "payment"]
 TIME_FEATURES = ["month", "weekday", "hour"]

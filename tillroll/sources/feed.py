@@ -157,15 +157,10 @@ def judged_lines(feed: DataFrame) -> DataFrame:
     line, however few files the feed arrives in. Filtering on the code afterwards
     cannot be pushed below the aggregate, so no cell is parsed twice.
     """
-    require_columns(feed)
-    latest = latest_deliveries(feed)
-    chosen = feed.select("batch_id", "received_at", "line_no", *SALE_COLUMNS).join(
-        latest, ["batch_id", "received_at"], "left_semi"
-    )
     keys = ["batch_id", "received_at", "line_no", *SALE_COLUMNS]
     typed = _typed_columns()
     # After the distinct each group is one row, so sum and max just pass values on.
-    return chosen.distinct().groupBy(*keys).agg(
+    return counted_lines(feed).groupBy(*keys).agg(
         F.sum(_reason_code(typed)).cast("int").alias("_reason_code"),
         *[F.max(typed[c]).alias(f"_v_{c}") for c in PARSED_COLUMNS],
     )
