@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, packing, quality, site_lines, toxicity
+from tillroll.llm import decontamination, near_duplicates, packing, quality, site_lines, toxicity
 from tillroll.llm.storage import Scratch
 from tillroll.llm.tokens import default_vocabulary
 from tillroll.sources.tables import read_source
@@ -75,3 +75,11 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of near-duplicates of each document, by its pairs of neighbouring words."""
+    groups = near_duplicates.similar_components(
+        read_source(spark, source_dir, "documents"), Scratch(spark, "near-duplicates"), width=2
+    )
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
