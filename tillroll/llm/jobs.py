@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, near_duplicates, packing, quality, site_lines, toxicity
+from tillroll.llm import (
+    decontamination, near_duplicates, packing, quality, repeated_passages, site_lines, toxicity,
+)
 from tillroll.llm.storage import Scratch
 from tillroll.llm.tokens import default_vocabulary
 from tillroll.sources.tables import read_source
@@ -83,3 +85,11 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         read_source(spark, source_dir, "documents"), Scratch(spark, "near-duplicates"), width=2
     )
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes of each document that stand in passages of 100 bytes seen earlier."""
+    cut = repeated_passages.remove_repeated(
+        read_source(spark, source_dir, "documents"), Scratch(spark, "repeated-passages")
+    )
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

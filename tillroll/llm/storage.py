@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.session import ensure_checkpoint_dir
 
 
+# With this setting Spark deletes a query's shuffle files as soon as the query has ended.
+# What Scratch has written is read back, so nothing needs those files again.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """A new folder of intermediate tables for one run of one job."""
 
@@ -25,7 +30,12 @@ class Scratch:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write `df` once and return a read of the stored rows."""
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         self._tables.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
