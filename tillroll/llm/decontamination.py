@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -235,12 +236,11 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
     matches = match_items(wrapped, items, window, "id", "text")
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s[1] - s[0])
 
-    @F.udf(T.StringType())
-    def cut(text: str, spans: list[list[int]]) -> str:
-        return without_words(text, spans)
+    @F.pandas_udf(T.StringType())
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([without_words(t, s) if len(s) else t for t, s in zip(texts, spans)], dtype=object)
 
     kept = matches.where(covered <= F.lit(max_coverage) * F.col("n_words"))
-    text = F.when(F.size("spans") > 0, cut("text", "spans")).otherwise(F.col("text"))
     return kept.select(
-        *(text.alias(c) if c == text_column else F.col("id")[c].alias(c) for c in docs.columns)
+        *(cut("text", "spans").alias(c) if c == text_column else F.col("id")[c].alias(c) for c in docs.columns)
     )

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    decontamination, near_duplicates, packing, quality, repeated_passages, site_lines, toxicity,
+    decontamination, near_duplicates, packing, quality, repeated_passages, secrets, site_lines, toxicity,
+    url_filters,
 )
 from tillroll.llm.storage import Scratch
 from tillroll.llm.tokens import default_vocabulary
@@ -93,3 +94,27 @@ def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame
         read_source(spark, source_dir, "documents"), Scratch(spark, "repeated-passages")
     )
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by its host's place in the link graph."""
+    return url_filters.judge_pages(read_source(spark, source_dir, "pages"), URL_RULES, Scratch(spark, "url-filters"))
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of pattern finds, and all spans."""
+    found = secrets.find_secrets(read_source(spark, source_dir, "documents"), Scratch(spark, "secrets"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in ("assign", "access", "hex")]
+    base = F.filter("spans", lambda s: s["kind"] != "model")
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
