@@ -31,7 +31,7 @@ from tillroll.llm.storage import Scratch
 TOKENS = 64  # minwise tokens in a signature
 TREES = 12
 SMALL_BRANCH = 64  # nodes that are compared exhaustively
-MAX_DEPTH = 16
+MAX_DEPTH = 8
 
 PIVOT_TREES = 8
 PIVOT_TOKENS = 3
