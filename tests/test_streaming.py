@@ -4,30 +4,24 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tillroll.plans import reports
-from tillroll.sources.feed import valid_lines
+from tillroll.sources.feed import quarantined_lines, valid_lines
+from tillroll.streaming import jobs
 from tillroll.streaming.feed_stream import FeedStreamSink, landed_feed_stream, run_feed_stream
 
 
 def _land_in_arrival_order(source: str, landing: str, files: int) -> list[str]:
-    """Split the feed into about `files` Parquet files in received_at order; every
-    delivery (batch_id, received_at) lands whole in one file, as a landed file does."""
-    table = pq.read_table(source)
-    frame = table.to_pandas()
-    deliveries = frame[["received_at", "batch_id"]].drop_duplicates().sort_values(["received_at", "batch_id"])
-    per_file = -(-len(deliveries) // files)
-    deliveries["file"] = [i // per_file for i in range(len(deliveries))]
-    frame = frame.merge(deliveries, on=["received_at", "batch_id"])
-    paths = []
-    for number, part in frame.groupby("file"):
+    """Split the feed into `files` Parquet files in received_at order, wherever the cuts fall,
+    so that deliveries are spread over files."""
+    table = pq.read_table(source).sort_by([("received_at", "ascending"), ("batch_id", "ascending"), ("line_no", "descending")])
+    step, paths = -(-table.num_rows // files), []
+    for number in range(files):
         path = os.path.join(landing, f"feed_{number:03d}.parquet")
-        pq.write_table(pa.Table.from_pandas(part.drop(columns="file"), schema=table.schema, preserve_index=False), path)
+        pq.write_table(table.slice(number * step, step), path)
         paths.append(path)
-    assert sum(pq.read_metadata(p).num_rows for p in paths) == table.num_rows
     return paths
 
 
@@ -54,6 +48,9 @@ def test_stream_matches_batch_across_a_restart(spark, small_dir, target):
     streamed = sink.raw_sales(spark).select(*batch.columns)
     assert sorted(streamed.collect()) == sorted(batch.collect())
 
+    rejected = quarantined_lines(spark.read.parquet(source))
+    assert sorted(sink.quarantine(spark).collect()) == sorted(rejected.select("batch_id", "received_at", "line_no", "reason").collect())
+
     daily = sink.daily_branch_sales(spark)
     expected = (
         batch.groupBy("date", "branch")
@@ -71,3 +68,10 @@ def test_stream_matches_batch_across_a_restart(spark, small_dir, target):
     run_feed_stream(landed_feed_stream(spark, landing, schema, "feed_*.parquet"), sink).awaitTermination()
     assert sink.raw_sales(spark).count() == batch.count()
     assert reports.sales_kpis(sink.raw_sales(spark)).first() == reports.sales_kpis(batch).first()
+
+
+def test_feed_table_may_be_a_folder(spark, small_dir, target):
+    folder = os.path.join(target, "tables")
+    spark.read.parquet(f"{small_dir}/sales_feed.parquet").repartition(3).write.parquet(f"{folder}/sales_feed.parquet")
+    streamed = jobs.stream_raw_sales(spark, folder).drop("loaded_at")
+    assert sorted(streamed.collect()) == sorted(jobs.stream_raw_sales(spark, small_dir).drop("loaded_at").collect())

@@ -3,6 +3,8 @@ load resumed without loss or duplication, and a star schema that joins back."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tillroll.plans import jobs, warehouse
 from tillroll.plans.normalized import NDS_TABLES
 from tillroll.sources.feed import valid_lines
 from tillroll.sources.tables import read_source
+from tillroll.streaming.feed_stream import LANDED_SCHEMA
 
 STEP_TABLES = [warehouse.RAW_TABLE, *(n for n, _ in NDS_TABLES), *warehouse.DDS_TABLES]
 
@@ -103,3 +106,39 @@ def test_star_schema_fails_on_empty_input(spark, small_dir, target):
     raw = valid_lines(read_source(spark, small_dir, "sales_feed")).limit(0).withColumn("loaded_at", F.current_timestamp())
     with pytest.raises(warehouse.EmptyInputError):
         warehouse.build_star_schema(raw, jobs.holiday_calendar(spark, small_dir), target, warehouse.run_time())
+
+
+def _delivery(spark, received_at, cells):
+    """Made-up lines of one file, delivered at the given time; `cells` holds their totals."""
+    line = dict(batch_id="a.csv", invoice_id="1", branch="S1", city="C", customer_type="Member", gender="Male",
+                product_line="P", unit_price="1", quantity="1", tax_5percent="1", date="1/2/2020", time="9:00",
+                payment="Cash", cogs="1", gross_margin_percent="4.761904762", gross_income="1", rating="5")
+    rows = [line | {"line_no": n, "total": total, "received_at": received_at} for n, total in enumerate(cells, 1)]
+    return spark.createDataFrame(rows, LANDED_SCHEMA)
+
+
+@pytest.mark.parametrize("first, second", [(["1", "2"], ["x", "x"]), (["x"], ["1"]), (["x"], ["y"]), (["1"], ["2"])])
+def test_redelivery_replaces_all_earlier_rows(spark, target, first, second):
+    for day, cells in ((1, first), (2, second)):
+        feed = _delivery(spark, datetime(2020, 1, day), cells)
+        raw = warehouse.load_raw_sales(feed, target, warehouse.run_time())
+        good = [float(c) for c in cells if c.isdigit()]
+        assert sorted(r.total for r in raw.collect()) == good
+        assert warehouse.read_quarantine(spark, target).count() == len(cells) - len(good)
+
+
+def test_results_stay_readable_after_another_run(spark, small_dir):
+    first = jobs.load_raw_sales(spark, small_dir)
+    count = first.count()
+    assert jobs.load_raw_sales(spark, small_dir).count() == count == first.count()
+
+
+def test_resume_redoes_what_was_damaged(spark, small_dir, target):
+    feed, calendar = read_source(spark, small_dir, "sales_feed").limit(300), jobs.holiday_calendar(spark, small_dir)
+    feed = spark.createDataFrame(feed.collect(), feed.schema)
+    built = sorted(warehouse.build_warehouse(feed, calendar, target).collect())
+    path = f"{target}/{warehouse.DDS_LAYER}/fact_sales"
+    empty = spark.createDataFrame([], spark.read.parquet(path).schema)
+    empty.write.mode("overwrite").parquet(path)
+    assert sorted(warehouse.build_warehouse(feed, calendar, target, resume=True).collect()) == built
+    assert spark.read.parquet(path).count() == dict(built)["fact_sales"]

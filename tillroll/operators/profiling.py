@@ -77,7 +77,7 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
         n = F.count(v)
         aggs += [
             n.cast("bigint").alias(f"_n{i}"),
-            F.try_divide(F.sum(F.col(_q(c)).cast("decimal(28,6)")).cast("double"), n.cast("double")).alias(f"_mean{i}"),
+            F.avg(v).alias(f"_mean{i}"),
             F.when(n >= 2, F.stddev_samp(v)).alias(f"_std{i}"),
             F.min(v).alias(f"_min{i}"),
             F.max(v).alias(f"_max{i}"),

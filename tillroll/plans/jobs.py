@@ -2,8 +2,8 @@
 
 A job reads the source tables it needs, builds its plan with the library's lazy
 operators, and returns the result as a DataFrame. Jobs whose purpose includes storing
-tables write them under a target folder (by default derived from the session, see
-`tillroll.sources.tables.default_target`) and return a read of what was stored.
+tables write them under a target folder (by default a new one for each run, see
+`tillroll.sources.tables.new_target`) and return a read of what was stored.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tillroll.sources.tables import (
     HOLIDAY_CALENDAR,
     HOLIDAY_RESPONSES,
     SALES_FEED,
-    default_target,
+    new_target,
     read_source,
     source_path,
     table_path,
@@ -226,7 +226,7 @@ def rating_linear_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_holiday_calendar(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Read the saved calendar, save it as the CSV cache, and return the cache."""
-    target = target_dir or default_target(spark, source_dir)
+    target = target_dir or new_target(spark)
     cache = table_path(target, "cache", "holiday_calendar")
     holiday_sources.write_calendar_csv(holiday_calendar(spark, source_dir), cache)
     return holiday_sources.read_calendar_csv(spark, cache)
@@ -244,31 +244,31 @@ def parse_holiday_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- loads and layers ----
 
 
-def _target(spark: SparkSession, source_dir: str, target_dir: str | None) -> str:
-    return target_dir or default_target(spark, source_dir)
+def _target(spark: SparkSession, target_dir: str | None) -> str:
+    return target_dir or new_target(spark)
 
 
 def load_raw_sales(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Validate the landed feed and write the raw and quarantine tables."""
     feed = read_source(spark, source_dir, SALES_FEED)
-    return warehouse.load_raw_sales(feed, _target(spark, source_dir, target_dir), warehouse.run_time())
+    return warehouse.load_raw_sales(feed, _target(spark, target_dir), warehouse.run_time())
 
 
 def quarantine_feed_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     feed = read_source(spark, source_dir, SALES_FEED)
-    return warehouse.write_quarantine(feed, _target(spark, source_dir, target_dir))
+    return warehouse.write_quarantine(feed, _target(spark, target_dir))
 
 
 def build_normalized_layer(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the raw table, then write the ten normalised tables from it."""
-    target = _target(spark, source_dir, target_dir)
+    target = _target(spark, target_dir)
     raw = load_raw_sales(spark, source_dir, target)
     return warehouse.build_normalized_layer(raw, target)
 
 
 def build_star_schema(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the raw table, then write the six dimensions and the fact from it."""
-    target = _target(spark, source_dir, target_dir)
+    target = _target(spark, target_dir)
     loaded_at = warehouse.run_time()
     raw = warehouse.load_raw_sales(read_source(spark, source_dir, SALES_FEED), target, loaded_at)
     return warehouse.build_star_schema(raw, holiday_calendar(spark, source_dir), target, loaded_at)
@@ -277,7 +277,7 @@ def build_star_schema(spark: SparkSession, source_dir: str, target_dir: str | No
 def build_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     feed = read_source(spark, source_dir, SALES_FEED)
     return warehouse.build_warehouse(
-        feed, holiday_calendar(spark, source_dir), _target(spark, source_dir, target_dir)
+        feed, holiday_calendar(spark, source_dir), _target(spark, target_dir)
     )
 
 
@@ -285,12 +285,12 @@ def resume_warehouse_load(spark: SparkSession, source_dir: str, target_dir: str
     """Finish a stopped warehouse load of this input, or run one if none was started."""
     feed = read_source(spark, source_dir, SALES_FEED)
     return warehouse.build_warehouse(
-        feed, holiday_calendar(spark, source_dir), _target(spark, source_dir, target_dir), resume=True
+        feed, holiday_calendar(spark, source_dir), _target(spark, target_dir), resume=True
     )
 
 
 def _publish(spark: SparkSession, source_dir: str, layer: str, name: str, df: DataFrame) -> DataFrame:
-    return write_table(df, table_path(default_target(spark, source_dir), layer, name))
+    return write_table(df, table_path(new_target(spark), layer, name))
 
 
 def nds_cities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -339,7 +339,7 @@ def nds_invoice_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def denormalize_nds(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Build the normalised layer, then rebuild sales lines from its ten tables."""
-    target = _target(spark, source_dir, target_dir)
+    target = _target(spark, target_dir)
     build_normalized_layer(spark, source_dir, target)
     names = [name for name, _ in normalized.NDS_TABLES]
     return normalized.denormalize(warehouse.read_layer(spark, target, warehouse.NDS_LAYER, names))

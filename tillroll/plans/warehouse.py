@@ -34,8 +34,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tillroll.operators.holidays import holiday_lookup
 from tillroll.plans import normalized, star
-from tillroll.sources.feed import LINE_COLUMNS, RAW_COLUMNS, parsed_feed, quarantined_lines, stamp_loaded_at
-from tillroll.sources.tables import replace_partitions, table_path, write_table
+from tillroll.sources.feed import LINE_COLUMNS, QUARANTINE_SCHEMA, RAW_SCHEMA, parsed_feed, quarantined_lines, stamp_loaded_at
+from tillroll.sources.tables import read_batches, replace_batches, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -83,13 +83,23 @@ def raw_path(target: str) -> str:
 
 
 def read_raw(spark: SparkSession, target: str) -> DataFrame:
-    """The stored raw table, columns in table order."""
-    return spark.read.parquet(raw_path(target)).select(*RAW_COLUMNS)
+    """The stored raw table, columns in table order; without rows if nothing was loadable."""
+    return read_batches(spark, raw_path(target), RAW_SCHEMA)
 
 
 # ---- raw load ----
 
 
+def store_lines(parsed: DataFrame, loaded_at: datetime, raw: str, quarantine: str) -> None:
+    """Write parsed lines to the raw table or, with their reason, to the quarantine."""
+    loadable = parsed.filter(F.col("reject_reason").isNull()).select(*LINE_COLUMNS)
+    replace_batches(stamp_loaded_at(loadable, loaded_at), parsed, raw)
+    rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
+        "batch_id", "received_at", "line_no", F.col("reject_reason").alias("reason")
+    )
+    replace_batches(rejected, parsed, quarantine)
+
+
 def load_raw_sales(feed: DataFrame, target: str, loaded_at: datetime) -> DataFrame:
     """Validate the feed, write loadable lines to the raw table and rejected ones to
     quarantine, each partitioned by batch_id, replacing the batches present.
@@ -97,12 +107,7 @@ def load_raw_sales(feed: DataFrame, target: str, loaded_at: datetime) -> DataFra
     spark = feed.sparkSession
     parsed = parsed_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        loadable = stamp_loaded_at(parsed.filter(F.col("reject_reason").isNull()).select(*LINE_COLUMNS), loaded_at)
-        replace_partitions(loadable, raw_path(target), ("batch_id",), ("line_no",))
-        rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
-            "batch_id", "received_at", "line_no", F.col("reject_reason").alias("reason")
-        )
-        replace_partitions(rejected, table_path(target, RAW_LAYER, QUARANTINE_TABLE), ("batch_id",), ("line_no",))
+        store_lines(parsed, loaded_at, raw_path(target), table_path(target, RAW_LAYER, QUARANTINE_TABLE))
     finally:
         parsed.unpersist()
     return read_raw(spark, target)
@@ -110,16 +115,12 @@ def load_raw_sales(feed: DataFrame, target: str, loaded_at: datetime) -> DataFra
 
 def write_quarantine(feed: DataFrame, target: str) -> DataFrame:
     """Write only the rejected lines of the feed to quarantine and return them."""
-    replace_partitions(
-        quarantined_lines(feed), table_path(target, RAW_LAYER, QUARANTINE_TABLE), ("batch_id",), ("line_no",)
-    )
+    replace_batches(quarantined_lines(feed), feed, table_path(target, RAW_LAYER, QUARANTINE_TABLE))
     return read_quarantine(feed.sparkSession, target)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(table_path(target, RAW_LAYER, QUARANTINE_TABLE)).select(
-        "batch_id", "received_at", "line_no", "reason"
-    )
+    return read_batches(spark, table_path(target, RAW_LAYER, QUARANTINE_TABLE), QUARANTINE_SCHEMA)
 
 
 # ---- layers ----
@@ -227,11 +228,10 @@ def read_layer(spark: SparkSession, target: str, layer: str, names) -> dict[str,
 
 def input_fingerprint(feed: DataFrame, calendar: DataFrame) -> str:
     """A fingerprint of the load's input, independent of row order: row counts and
-    order-free hashes of the feed's delivery keys and of the calendar."""
+    order-free hashes of all cells of the feed and of the calendar."""
+    cells = F.xxhash64(*sorted(feed.columns))
     f = feed.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("batch_id", "received_at", "line_no")).alias("h"),
-        F.sum((F.xxhash64("batch_id", "received_at", "line_no") % 1000003).cast("bigint")).alias("s"),
+        F.count(F.lit(1)).alias("n"), F.bit_xor(cells).alias("h"), F.sum(cells % 1000003).alias("s")
     ).first()
     c = calendar.agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("ord", "date", "name")).alias("h")
@@ -273,6 +273,17 @@ def _resume_point(spark: SparkSession, target: str, run_id: str) -> tuple[dateti
     return latest, {r["step"]: r["row_count"] for r in steps}
 
 
+def _stored_rows(spark: SparkSession, target: str, name: str) -> int | None:
+    """Rows that a logged table still has, or None if it can't be read any more."""
+    try:
+        if name == RAW_TABLE:
+            return read_raw(spark, target).count()
+        layer = DDS_LAYER if name in DDS_TABLES else NDS_LAYER
+        return spark.read.parquet(table_path(target, layer, name)).count()
+    except AnalysisException:
+        return None
+
+
 def build_warehouse(
     feed: DataFrame,
     calendar: DataFrame,
@@ -284,7 +295,7 @@ def build_warehouse(
     the ten normalised tables and the seven star tables.
 
     With `resume`, a stopped run of the same input is finished: committed steps are
-    kept and the rest are redone. `after_step` is called with each step's name once
+    kept if they still have their rows, and the rest are redone. `after_step` is called with each step's name once
     its table is committed and logged.
     """
     spark = feed.sparkSession
@@ -302,6 +313,7 @@ def build_warehouse(
             after_step(step)
 
     counts: list[tuple[str, int]] = []
+    done = {name: rows for name, rows in done.items() if _stored_rows(spark, target, name) == rows}
     if RAW_TABLE in done:
         raw_rows = done[RAW_TABLE]
     else:

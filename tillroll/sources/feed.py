@@ -73,6 +73,11 @@ BAD_RATING = "bad_rating"
 # Columns of the raw table, without the load stamp.
 LINE_COLUMNS = ("batch_id", "line_no") + SALE_COLUMNS
 RAW_COLUMNS = LINE_COLUMNS + ("loaded_at",)
+_LINE_TYPES = {"line_no": "int", "quantity": "int", "date": "date", "loaded_at": "timestamp"}
+RAW_SCHEMA = ", ".join(
+    f"{c} {_LINE_TYPES.get(c) or ('double' if c in NUMERIC_COLUMNS else 'string')}" for c in RAW_COLUMNS
+)
+QUARANTINE_SCHEMA = "batch_id string, received_at timestamp, line_no int, reason string"
 
 
 class MissingColumnsError(ValueError):

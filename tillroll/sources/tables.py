@@ -8,9 +8,10 @@ read the stored rows instead of recomputing their lineage.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import TARGET_ROOT_SETTING, partition_count
 
@@ -37,16 +38,15 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(source_dir, name))
 
 
-def default_target(spark: SparkSession, source_dir: str) -> str:
-    """Folder for the result tables derived from `source_dir`.
+def new_target(spark: SparkSession) -> str:
+    """A new folder for the result tables of one run.
 
     It lies under the folder the session names in `tillroll.target.dir`, or else
-    under the session's warehouse folder, which on a cluster is shared storage. Each
-    source gets its own sub-folder so results of different inputs never mix.
+    under the session's warehouse folder, which on a cluster is shared storage. Runs never
+    share it, so they can work side by side and results stay readable after later runs.
     """
     root = spark.conf.get(TARGET_ROOT_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
-    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{root.rstrip('/')}/tillroll/{digest}"
+    return f"{root.rstrip('/')}/tillroll/run-{uuid.uuid4().hex}"
 
 
 def table_path(target_dir: str, layer: str, name: str) -> str:
@@ -62,6 +62,22 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def replace_batches(rows: DataFrame, loaded: DataFrame, path: str, spread_by: str = "line_no") -> None:
+    """Replace, for every `batch_id` in `loaded`, the batch's rows at `path` by those of `rows`.
+
+    A batch that has no rows now gets one whose `spread_by` is null, as a partition without
+    any file would keep its earlier rows. `read_batches` leaves such rows out.
+    """
+    emptied = loaded.select("batch_id").distinct().join(rows.select("batch_id").distinct(), "batch_id", "left_anti")
+    replace_partitions(rows.unionByName(emptied, allowMissingColumns=True), path, ("batch_id",), (spread_by,))
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, spread_by: str = "line_no") -> DataFrame:
+    """The rows of a table that `replace_batches` maintains, columns in schema order."""
+    stored = spark.read.schema(schema).parquet(path)
+    return stored.filter(F.col(spread_by).isNotNull()).select(*(part.split()[0] for part in schema.split(", ")))
+
+
 def replace_partitions(
     df: DataFrame, path: str, partition_by: tuple[str, ...], spread_by: tuple[str, ...] = ()
 ) -> None:

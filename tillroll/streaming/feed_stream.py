@@ -1,19 +1,14 @@
 """Continuous loading of landed sales files with Structured Streaming.
 
-Landed files are read with the file stream source; a delivery of a sales file arrives
-as one landed file, so it is never split across micro-batches. Every micro-batch goes
-through `foreachBatch`, which applies the same rules as the batch load:
+Every micro-batch goes through `foreachBatch`. The landed rows of each file's latest
+delivery are kept as they came; a micro-batch's rows are merged with them, so it does not
+matter how a delivery is spread over files and micro-batches. A later delivery of a file
+takes the place of the earlier one, and an older one that comes late is ignored.
 
-* within the micro-batch, only the latest delivery of each file (`batch_id`) counts,
-  and a delivery older than one already loaded is ignored (a delivery log records
-  what was loaded);
-* the chosen deliveries replace their file's partition of the raw table, of the
-  quarantine and of the daily contribution table, so a redelivered file's earlier
-  rows stop counting and a replayed micro-batch rewrites the same rows.
-
-Every write replaces whole `batch_id` partitions with rows that depend only on the
-input, so the sink is idempotent; with the query's checkpoint, a restart neither loses
-nor repeats rows. Late lines simply carry their own sale date into the daily table.
+From the merged rows the file's partition of the raw table, of the quarantine and of the
+daily contribution table is written anew, by the same rules as the batch load. What is
+written depends only on the rows that have landed, so a replayed micro-batch changes
+nothing; with the query's checkpoint, a restart neither loses nor repeats rows.
 
 The daily figures are kept at (date, batch_id, branch, invoice_id) grain, which is
 what makes a redelivered file removable and distinct invoices countable; the daily
@@ -22,18 +17,24 @@ report sums that table per (date, branch).
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import MONEY_SUM_TYPE
-from tillroll.sources.feed import LINE_COLUMNS, parse_lines, require_columns, stamp_loaded_at
-from tillroll.sources.tables import replace_partitions
+from tillroll.plans.warehouse import run_time, store_lines
+from tillroll.session import ensure_checkpoint_dir
+from tillroll.sources.feed import (
+    QUARANTINE_SCHEMA, RAW_SCHEMA, SALE_COLUMNS, counted_lines, parse_lines, require_columns,
+)
+from tillroll.sources.tables import read_batches, replace_batches
 
-DELIVERY_SCHEMA = StructType([StructField("batch_id", StringType()), StructField("received_at", TimestampType())])
+LANDED_SCHEMA = "batch_id string, received_at timestamp, line_no int, " + ", ".join(f"{c} string" for c in SALE_COLUMNS)
+DAILY_SCHEMA = (
+    "date date, batch_id string, branch string, invoice_id string, lines bigint, "
+    f"sales decimal({MONEY_SUM_TYPE.precision + 10},{MONEY_SUM_TYPE.scale}), quantity bigint"
+)
 
 
 class FeedStreamSink:
@@ -55,72 +56,56 @@ class FeedStreamSink:
         return f"{self.target}/daily_contributions"
 
     @property
-    def deliveries_path(self) -> str:
-        return f"{self.target}/deliveries"
+    def landed_path(self) -> str:
+        return f"{self.target}/landed"
 
     @property
     def checkpoint_path(self) -> str:
         return f"{self.target}/_checkpoint"
 
-    def loaded_deliveries(self, spark: SparkSession) -> DataFrame:
-        """(batch_id, received_at) of the latest delivery loaded per file so far."""
+    def landed(self, spark: SparkSession) -> DataFrame:
+        """The rows of each file's latest delivery that have landed so far."""
         try:
-            log = spark.read.schema(DELIVERY_SCHEMA).parquet(self.deliveries_path)
+            return read_batches(spark, self.landed_path, LANDED_SCHEMA)
         except AnalysisException:
-            return spark.createDataFrame([], DELIVERY_SCHEMA)
-        return log.groupBy("batch_id").agg(F.max("received_at").alias("received_at"))
+            return spark.createDataFrame([], LANDED_SCHEMA)
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
         """Load one micro-batch of landed rows."""
         spark = batch.sparkSession
         require_columns(batch)
-        incoming = batch.groupBy("batch_id").agg(F.max("received_at").alias("received_at"))
-        loaded = self.loaded_deliveries(spark).withColumnRenamed("received_at", "_loaded_at")
-        # A delivery replaces the loaded one only if it is not older; replaying the
-        # same micro-batch (equal times) rewrites the same rows.
-        chosen = (
-            incoming.join(loaded, "batch_id", "left")
-            .filter(F.col("_loaded_at").isNull() | (F.col("received_at") >= F.col("_loaded_at")))
-            .select("batch_id", "received_at")
-            .persist()
-        )
+        ensure_checkpoint_dir(spark)
+        known = self.landed(spark).join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
+        # Stored before the tables it reads from are written anew.
+        merged = counted_lines(known.unionByName(batch.select(*known.columns))).checkpoint()
+        if merged.isEmpty():
+            return
+        replace_batches(merged, merged, self.landed_path)
+        parsed = parse_lines(merged).persist()
         try:
-            if chosen.isEmpty():
-                return
-            lines = batch.join(chosen, ["batch_id", "received_at"], "left_semi").distinct()
-            parsed = parse_lines(lines).persist()
-            try:
-                loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
-                valid = parsed.filter(F.col("reject_reason").isNull())
-                raw = stamp_loaded_at(valid.select(*LINE_COLUMNS), loaded_at)
-                replace_partitions(raw, self.raw_path, ("batch_id",), ("line_no",))
-                rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
-                    "batch_id", "received_at", "line_no", F.col("reject_reason").alias("reason")
-                )
-                replace_partitions(rejected, self.quarantine_path, ("batch_id",), ("line_no",))
-                contributions = valid.groupBy("date", "batch_id", "branch", "invoice_id").agg(
-                    F.count(F.lit(1)).cast("bigint").alias("lines"),
-                    F.sum(F.col("total").cast(MONEY_SUM_TYPE)).alias("sales"),
-                    F.sum("quantity").cast("bigint").alias("quantity"),
-                )
-                replace_partitions(contributions, self.daily_path, ("batch_id",), ("date",))
-            finally:
-                parsed.unpersist()
-            chosen.coalesce(1).write.mode("append").parquet(self.deliveries_path)
+            store_lines(parsed, run_time(), self.raw_path, self.quarantine_path)
+            contributions = parsed.filter(F.col("reject_reason").isNull()).groupBy(
+                "date", "batch_id", "branch", "invoice_id"
+            ).agg(
+                F.count(F.lit(1)).cast("bigint").alias("lines"),
+                F.sum(F.col("total").cast(MONEY_SUM_TYPE)).alias("sales"),
+                F.sum("quantity").cast("bigint").alias("quantity"),
+            )
+            replace_batches(contributions, parsed, self.daily_path, "date")
         finally:
-            chosen.unpersist()
+            parsed.unpersist()
 
     # ---- reading what the stream maintains ----
 
     def raw_sales(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.raw_path)
+        return read_batches(spark, self.raw_path, RAW_SCHEMA)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine_path)
+        return read_batches(spark, self.quarantine_path, QUARANTINE_SCHEMA)
 
     def daily_branch_sales(self, spark: SparkSession) -> DataFrame:
         """Sales, transactions, lines and quantity per (date, branch)."""
-        contributions = spark.read.parquet(self.daily_path)
+        contributions = read_batches(spark, self.daily_path, DAILY_SCHEMA, "date")
         return (
             contributions.groupBy("date", "branch")
             .agg(
