@@ -10,8 +10,8 @@ while others part. Small branches are compared exhaustively, large ones branch a
 Every candidate is confirmed on the full sets.
 
 Large groups of near copies would never part, so each node is first tried against the
-smallest node it shares several tokens with. Branches whose nodes are all connected by
-then need no further work.
+smallest node it shares several tokens with, twice with different tokens. Only pairs that
+are not connected by then are left to the branches.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ from tillroll.llm.storage import Scratch
 
 TOKENS = 64  # minwise tokens in a signature
 TREES = 12
-SMALL_BRANCH = 64  # nodes that are compared exhaustively
+MAX_COMPARISONS = 8192  # pairs of a branch that are compared exhaustively
 MAX_DEPTH = 8
 
+PIVOT_ROUNDS = 2
 PIVOT_TREES = 8
 PIVOT_TOKENS = 3
 
@@ -93,31 +94,39 @@ def confirm(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
     return both.mapInArrow(run, "a long, b long")
 
 
-def pivot_pairs(nodes: DataFrame) -> DataFrame:
-    """Each node with the smallest node of its branches, the one it meets most often."""
+def pivot_pairs(nodes: DataFrame, number: int) -> DataFrame:
+    """Each node with the smallest node of its branches, the one it meets most often.
+
+    `number` chooses the tokens that make branches. Nodes that are connected already are
+    not paired.
+    """
     keys = F.array(*(
         F.xxhash64(F.lit(t), *(F.get("tokens", F.lit((t * PIVOT_TOKENS + k) % TOKENS)) for k in range(PIVOT_TOKENS)))
-        for t in range(PIVOT_TREES)
+        for t in range(number * PIVOT_TREES, (number + 1) * PIVOT_TREES)
     ))
-    members = nodes.select("node", F.explode(keys).alias("path"))
-    pivots = members.groupBy("path").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = members.join(pivots, "path").where("node > pivot").groupBy("node", "pivot").count()
+    members = nodes.select("node", "component", F.explode(keys).alias("path"))
+    first = F.min(F.struct(F.col("node").alias("pivot"), F.col("component").alias("own")))
+    pivots = members.groupBy("path").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = members.join(pivots.select("path", "first.pivot", "first.own"), "path").where("component <> own")
     best = F.max_by("pivot", F.struct("count", -F.col("pivot")))
-    return met.groupBy("node").agg(best.alias("pivot")).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    pairs = met.groupBy("node", "pivot").count().groupBy("node").agg(best.alias("pivot"))
+    return pairs.select(F.col("pivot").alias("a"), F.col("node").alias("b"))
 
 
-def chosen_paths(members: DataFrame) -> DataFrame:
-    """Branch each member of (path, node, tokens, ...) by one token, or by two.
+def chosen_paths(members: DataFrame, depth: int) -> DataFrame:
+    """Branch each member of (tree, path, node, tokens, ...) by one token, or by two.
 
-    The path chooses the positions. A second one on every fourth path makes up for the
-    similar pairs that part at each step.
+    The tree and the depth choose the position, never the same one twice on a path, as that
+    would part nothing. A second one on every fourth path makes up for the similar pairs
+    that part at each step.
     """
     def position(k: int) -> Column:
-        return F.pmod(F.xxhash64("path", F.lit(k)), F.lit(TOKENS)).cast("int")
+        start, step = (F.pmod(F.xxhash64("tree", F.lit(i)), F.lit(TOKENS)) for i in range(2))
+        return F.pmod(start + F.lit(depth + k * TOKENS // 2) * (2 * step + 1), F.lit(TOKENS)).cast("int")
 
     one = F.array(position(0))
     chosen = F.when(F.pmod(F.xxhash64("path", F.lit(2)), F.lit(4)) == 0, F.array(position(0), position(1))).otherwise(one)
-    stepped = members.withColumn("position", F.explode(F.array_distinct(chosen)))
+    stepped = members.withColumn("position", F.explode(chosen))
     path = F.xxhash64("path", "position", F.get("tokens", F.col("position")))
     return stepped.withColumn("path", path).drop("position")
 
@@ -133,35 +142,41 @@ def differences(a: Column, b: Column) -> Column:
     return total
 
 
-def branch_pairs(nodes: DataFrame, scratch: Scratch) -> DataFrame | None:
+def branch_pairs(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Candidate pairs of not yet connected nodes that meet in a small branch.
 
-    `nodes` has (node, component, tokens, bits). After MAX_DEPTH steps the nodes of a branch
-    share so many tokens that each is paired with the branch's smallest node instead.
+    `nodes` has (node, component, tokens, bits). What makes a branch small is the number of
+    pairs left to compare: nodes outside its largest component, with all its nodes. After
+    MAX_DEPTH steps the nodes of a branch share so many tokens that each is paired with the
+    branch's smallest node instead.
     """
-    trees = F.explode(F.array(*(F.xxhash64(F.lit(f"tree {t}")) for t in range(TREES)))).alias("path")
-    members, found = chosen_paths(nodes.select(trees, "*")), None
+    trees = nodes.select(F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("tree"), "*")
+    members, found = chosen_paths(trees.withColumn("path", F.xxhash64("tree")), 1), None
     for depth in range(1, MAX_DEPTH + 1):
         members = members.drop("tokens")
-        open_paths = members.groupBy("path").agg(
-            F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min("node").alias("first"),
-        ).where("low <> high").drop("low", "high")
+        parts = members.groupBy("path", "component").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node"))
+        open_paths = parts.groupBy("path").agg(
+            F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"),
+            F.min(F.struct("node", "component")).alias("first"),
+        ).where("main.n < size").select(
+            "path", F.col("main.component").alias("main"), "first", ((F.col("size") - F.col("main.n")) * F.col("size")).alias("work"),
+        )
         level = scratch.save(members.join(open_paths, "path"), f"branches-{depth}")
-        small = level.where(F.col("size") <= SMALL_BRANCH)
-        a, b = small.alias("a"), small.alias("b")
-        pairs = a.join(b, (F.col("a.path") == F.col("b.path")) & (F.col("a.node") < F.col("b.node"))
-                       & (F.col("a.component") != F.col("b.component"))
+        small = level.where(F.col("work") <= MAX_COMPARISONS)
+        a, b = small.where("component <> main").alias("a"), small.alias("b")
+        pairs = a.join(b, (F.col("a.path") == F.col("b.path")) & (F.col("a.component") != F.col("b.component"))
+                       & ((F.col("b.component") == F.col("b.main")) | (F.col("a.node") < F.col("b.node")))
                        & (differences(F.col("a.bits"), F.col("b.bits")) <= MAX_DIFFERENCES))
-        pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        large = level.where(F.col("size") > SMALL_BRANCH)
+        pairs = pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+        large = level.where(F.col("work") > MAX_COMPARISONS)
         if depth == MAX_DEPTH:
-            pairs = pairs.union(large.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")))
+            last = large.where("component <> first.component")
+            pairs = pairs.union(last.select(F.col("first.node").alias("a"), F.col("node").alias("b")))
         pairs = scratch.save(pairs.distinct(), f"pairs-{depth}")
         found = pairs if found is None else found.union(pairs)
         if large.isEmpty():
             break
-        members = chosen_paths(large.select("path", "node").join(nodes, "node"))
+        members = chosen_paths(large.select("tree", "path", "node").join(nodes, "node"), depth + 1)
     return found.distinct()
 
 
@@ -180,12 +195,15 @@ def similar_components(docs: DataFrame, scratch: Scratch, width: int = 5, percen
     classes = scratch.save(usable.groupBy("set_key").agg(F.min("id").alias("node")), "classes")
     nodes = usable.join(classes, "set_key").where("id = node").select("node", "tokens", "bits")
 
-    pivots = scratch.save(pivot_pairs(nodes), "pivots")
-    links = scratch.save(confirm(texts, pivots, width, percent), "pivot-links")
-    groups = scratch.save(connected_components(links, scratch, "groups"), "groups")
-    grouped = scratch.save(
-        nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "nodes"
-    )
+    grouped, links = nodes.withColumn("component", F.col("node")), None
+    for number in range(PIVOT_ROUNDS):
+        pivots = scratch.save(pivot_pairs(grouped, number), f"pivots-{number}")
+        linked = scratch.save(confirm(texts, pivots, width, percent), f"pivot-links-{number}")
+        links = linked if links is None else links.union(linked)
+        groups = connected_components(links, scratch, f"groups-{number}")
+        grouped = scratch.save(
+            nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), f"nodes-{number}"
+        )
     candidates = scratch.save(branch_pairs(grouped, scratch), "candidates")
     more = scratch.save(confirm(texts, candidates, width, percent), "branch-links")
     versions = usable.join(classes, "set_key").where("id <> node").select(F.col("node").alias("a"), F.col("id").alias("b"))
