@@ -28,7 +28,8 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.hashing import shingle_sets
 from tillroll.llm.storage import Scratch
 
-TOKENS = 64  # minwise tokens in a signature
+SKETCH_TOKENS = 128  # minwise tokens whose low four bits are compared
+TOKENS = 64  # those of them that branch the trees
 TREES = 12
 MAX_COMPARISONS = 8192  # pairs of a branch that are compared exhaustively
 MAX_DEPTH = 8
@@ -37,23 +38,23 @@ PIVOT_ROUNDS = 2
 PIVOT_TREES = 8
 PIVOT_TOKENS = 3
 
-# Tokens that two signatures may differ in, on their low four bits, and still be compared
+# Tokens that two sketches may differ in, on their low four bits, and still be compared
 # on full sets: four standard deviations above what a similarity of 0.8 gives.
-MAX_DIFFERENCES = 25
+MAX_DIFFERENCES = 42
 
-_FACTORS = np.random.default_rng(11).integers(0, 1 << 63, (TOKENS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(11).integers(0, 1 << 63, (SKETCH_TOKENS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The minwise tokens of a set, one for each of TOKENS random orders."""
-    least = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
+    """The minwise tokens of a set, one for each of SKETCH_TOKENS random orders."""
+    least = np.full(SKETCH_TOKENS, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), 4096):
         np.minimum(least, (shingles[at : at + 4096] * _FACTORS).min(1), out=least)
     return (least >> np.uint64(16)).astype(np.uint32)
 
 
 def low_bits(tokens: np.ndarray) -> np.ndarray:
-    """The low four bits of all tokens, packed into TOKENS / 16 integers."""
+    """The low four bits of all tokens, packed into SKETCH_TOKENS / 16 integers."""
     shifts = np.arange(16, dtype=np.uint64) * np.uint64(4)
     return np.bitwise_or.reduce((tokens.reshape(-1, 16) & 15).astype(np.uint64) << shifts, axis=1)
 
@@ -67,7 +68,7 @@ def sketches(texts: DataFrame, width: int) -> DataFrame:
                 own = signature(shingles)
                 sizes.append(len(shingles))
                 keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                tokens.append(own.view(np.int32))
+                tokens.append(own[:TOKENS].view(np.int32))
                 bits.append(low_bits(own).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
@@ -134,7 +135,7 @@ def chosen_paths(members: DataFrame, depth: int) -> DataFrame:
 def differences(a: Column, b: Column) -> Column:
     """Tokens whose low four bits differ."""
     total = F.lit(0)
-    for k in range(TOKENS // 16):
+    for k in range(SKETCH_TOKENS // 16):
         x = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
         x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
