@@ -32,7 +32,7 @@ SKETCH_TOKENS = 128  # minwise tokens whose low four bits are compared
 TOKENS = 64  # those of them that branch the trees
 TREES = 12
 MAX_COMPARISONS = 8192  # pairs of a branch that are compared exhaustively
-MAX_DEPTH = 8
+MAX_DEPTH = 16
 
 PIVOT_ROUNDS = 2
 PIVOT_TREES = 8
