@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import profiling
 from tillroll.operators.holidays import holiday_lookup, tag_holidays
-from tillroll.plans import normalized, reports, star, stored, warehouse
+from tillroll.plans import forecast, normalized, reports, star, stored, warehouse
 from tillroll.sources import holidays as holiday_sources
 from tillroll.sources.feed import NUMERIC_COLUMNS, valid_lines
+from tillroll.sources.landed_csv import latest_files, lines_of_files
 from tillroll.sources.tables import (
     DWH_DIM_BRANCHES,
     DWH_DIM_CITIES,
@@ -28,6 +29,7 @@ from tillroll.sources.tables import (
     DWH_FACT_SALES,
     HOLIDAY_CALENDAR,
     HOLIDAY_RESPONSES,
+    SALES_CSV_FILES,
     SALES_FEED,
     new_target,
     read_source,
@@ -135,6 +137,14 @@ def approx_spend_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_spend_quantiles(sales_lines(spark, source_dir))
 
 
+def product_line_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_line_pairs(sales_lines(spark, source_dir))
+
+
+def branch_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.branch_sales_forecast(sales_lines(spark, source_dir))
+
+
 # ---- holidays ----
 
 
@@ -254,6 +264,12 @@ def load_raw_sales(spark: SparkSession, source_dir: str, target_dir: str | None
     return warehouse.load_raw_sales(feed, _target(spark, target_dir), warehouse.run_time())
 
 
+def sales_csv_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load landed CSV files, kept whole with path and modification time, as raw sales."""
+    files = latest_files(read_source(spark, source_dir, SALES_CSV_FILES))
+    return warehouse.load_raw_sales(lines_of_files(files), _target(spark, target_dir), warehouse.run_time(), files)
+
+
 def quarantine_feed_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     feed = read_source(spark, source_dir, SALES_FEED)
     return warehouse.write_quarantine(feed, _target(spark, target_dir))

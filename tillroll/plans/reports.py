@@ -362,3 +362,30 @@ def approx_spend_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame
         .select("branch", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     )
 
+
+
+def product_line_pairs(lines: DataFrame) -> DataFrame:
+    """Product lines bought together on an invoice, and how much more often than by chance.
+
+    Invoices are first counted by the set of product lines they hold. There are far fewer
+    such sets than invoices, and only they are spread into pairs.
+    """
+    baskets = (
+        lines.groupBy("invoice_id").agg(F.array_sort(F.collect_set("product_line")).alias("held"))
+        .groupBy("held").agg(F.count(F.lit(1)).alias("n"))
+    )
+    singles = baskets.select(F.explode("held").alias("line"), "n").groupBy("line").agg(F.sum("n").alias("n"))
+    firsts = baskets.select("held", "n", F.posexplode("held").alias("at", "line_a"))
+    pairs = firsts.select("line_a", F.explode(F.expr("slice(held, at + 2, size(held))")).alias("line_b"), "n")
+    together = pairs.groupBy("line_a", "line_b").agg(F.sum("n").alias("invoices"))
+    a = singles.select(F.col("line").alias("line_a"), F.col("n").alias("n_a"))
+    b = singles.select(F.col("line").alias("line_b"), F.col("n").alias("n_b"))
+    total = baskets.agg(F.sum("n").cast("double").alias("n_all"))
+    both = F.col("invoices").cast("double")
+    return together.join(a, "line_a").join(b, "line_b").crossJoin(F.broadcast(total)).select(
+        "line_a", "line_b", "invoices",
+        (100 * both / F.col("n_all")).alias("support_pct"),
+        (100 * both / F.col("n_a")).alias("a_to_b_pct"),
+        (100 * both / F.col("n_b")).alias("b_to_a_pct"),
+        (both * F.col("n_all") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+    )

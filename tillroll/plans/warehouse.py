@@ -90,24 +90,32 @@ def read_raw(spark: SparkSession, target: str) -> DataFrame:
 # ---- raw load ----
 
 
-def store_lines(parsed: DataFrame, loaded_at: datetime, raw: str, quarantine: str) -> None:
-    """Write parsed lines to the raw table or, with their reason, to the quarantine."""
+def store_lines(
+    parsed: DataFrame, loaded_at: datetime, raw: str, quarantine: str, batches: DataFrame | None = None
+) -> None:
+    """Write parsed lines to the raw table or, with their reason, to the quarantine.
+
+    `batches` names the loaded batches where some may have no line at all.
+    """
+    batches = parsed if batches is None else batches
     loadable = parsed.filter(F.col("reject_reason").isNull()).select(*LINE_COLUMNS)
-    replace_batches(stamp_loaded_at(loadable, loaded_at), parsed, raw)
+    replace_batches(stamp_loaded_at(loadable, loaded_at), batches, raw)
     rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
         "batch_id", "received_at", "line_no", F.col("reject_reason").alias("reason")
     )
-    replace_batches(rejected, parsed, quarantine)
+    replace_batches(rejected, batches, quarantine)
 
 
-def load_raw_sales(feed: DataFrame, target: str, loaded_at: datetime) -> DataFrame:
+def load_raw_sales(
+    feed: DataFrame, target: str, loaded_at: datetime, batches: DataFrame | None = None
+) -> DataFrame:
     """Validate the feed, write loadable lines to the raw table and rejected ones to
-    quarantine, each partitioned by batch_id, replacing the batches present.
-    Returns the stored raw table."""
+    quarantine, each partitioned by batch_id, replacing the batches present (or those
+    in `batches`, which may have no line). Returns the stored raw table."""
     spark = feed.sparkSession
     parsed = parsed_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store_lines(parsed, loaded_at, raw_path(target), table_path(target, RAW_LAYER, QUARANTINE_TABLE))
+        store_lines(parsed, loaded_at, raw_path(target), table_path(target, RAW_LAYER, QUARANTINE_TABLE), batches)
     finally:
         parsed.unpersist()
     return read_raw(spark, target)

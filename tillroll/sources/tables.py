@@ -17,6 +17,7 @@ from tillroll.session import TARGET_ROOT_SETTING, partition_count
 
 # Names of the landed and stored tables this library reads.
 SALES_FEED = "sales_feed"
+SALES_CSV_FILES = "sales_csv_files"
 HOLIDAY_CALENDAR = "holiday_calendar"
 HOLIDAY_RESPONSES = "holiday_responses"
 DWH_FACT_SALES = "dwh_fact_sales"
