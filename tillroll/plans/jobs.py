@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import profiling
 from tillroll.operators.holidays import holiday_lookup, tag_holidays
-from tillroll.plans import forecast, normalized, reports, star, stored, warehouse
+from tillroll.plans import built, forecast, normalized, repair, reports, star, stored, warehouse
 from tillroll.sources import holidays as holiday_sources
 from tillroll.sources.feed import NUMERIC_COLUMNS, valid_lines
 from tillroll.sources.landed_csv import latest_files, lines_of_files
@@ -305,6 +305,23 @@ def resume_warehouse_load(spark: SparkSession, source_dir: str, target_dir: str
     )
 
 
+def audit_built_layers(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Build the warehouse, then audit the keys of its tables as written."""
+    target = _target(spark, target_dir)
+    build_warehouse(spark, source_dir, target)
+    return built.key_audit(built.built_tables(spark, target))
+
+
+def publish_warehouse_catalog(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None,
+    nds_database: str = "sales_nds", dwh_database: str = "sales_dwh",
+) -> DataFrame:
+    """Build the warehouse and make its tables readable by name in two databases."""
+    target = _target(spark, target_dir)
+    build_warehouse(spark, source_dir, target)
+    return built.publish_tables(spark, target, nds_database, dwh_database)
+
+
 def _publish(spark: SparkSession, source_dir: str, layer: str, name: str, df: DataFrame) -> DataFrame:
     return write_table(df, table_path(new_target(spark), layer, name))
 
@@ -437,6 +454,12 @@ def latest_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return _merged_dimension(spark, source_dir, "dim_time")
 
 
+def repair_stored_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write a repaired copy of the stored star schema whose key audits pass."""
+    lookup = holiday_lookup(holiday_calendar(spark, source_dir))
+    return repair.repair_star_schema(_stored(spark, source_dir), lookup, _target(spark, target_dir))
+
+
 def dedupe_fact_reruns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove rerun copies from the stored fact and store the result."""
     kept = stored.dedupe_fact(read_source(spark, source_dir, DWH_FACT_SALES))
