@@ -59,7 +59,8 @@ def test_layouts_and_redeliveries(spark, target):
 def test_missing_columns_are_named(spark, target):
     with pytest.raises(MissingColumnsError, match="bad.csv lacks columns: City, Rating"):
         load(spark, target, ("good.csv", 1, text({})),
-             ("bad.csv", 1, text({}, headers=[h for h in CSV_HEADERS if h not in ("City", "Rating")])))
+             ("bad.csv", 1, text({}, headers=[h for h in CSV_HEADERS if h not in ("City", "Rating")])),
+             ("again/bad.csv", 2, text({})))  # a later delivery doesn't excuse the broken file
 
 
 def test_folder_of_files_read_in_splits(spark, target):

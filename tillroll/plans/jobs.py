@@ -266,8 +266,10 @@ def load_raw_sales(spark: SparkSession, source_dir: str, target_dir: str | None
 
 def sales_csv_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load landed CSV files, kept whole with path and modification time, as raw sales."""
-    files = latest_files(read_source(spark, source_dir, SALES_CSV_FILES))
-    return warehouse.load_raw_sales(lines_of_files(files), _target(spark, target_dir), warehouse.run_time(), files)
+    files = read_source(spark, source_dir, SALES_CSV_FILES)
+    return warehouse.load_raw_sales(
+        lines_of_files(files), _target(spark, target_dir), warehouse.run_time(), batches=latest_files(files)
+    )
 
 
 def quarantine_feed_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
