@@ -342,12 +342,16 @@ def branch_city_conflicts(lines: DataFrame) -> DataFrame:
     return pairs.join(conflicted.select("branch"), "branch", "left_semi")
 
 
-def approx_invoice_counts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct invoices per (year, month, branch), HyperLogLog++ with
-    relative standard deviation `rsd`; state is a fixed-size sketch per group."""
+def approx_invoice_counts(lines: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Approximate distinct invoices per (year, month, branch).
+
+    A group's sketch lists its first invoices almost exactly and turns into 2**`log2_size`
+    HyperLogLog registers as it grows, with a relative standard deviation of about 0.8 %.
+    So small groups are not off by one for want of registers, as with registers alone.
+    """
     keyed = _not_null(lines, ["date", "branch"]).withColumns({"year": F.year("date"), "month": F.month("date")})
     return keyed.groupBy("year", "month", "branch").agg(
-        F.approx_count_distinct("invoice_id", rsd).cast("double").alias("transactions_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("invoice_id", log2_size)).cast("double").alias("transactions_estimate")
     )
 
 
@@ -363,7 +367,6 @@ def approx_spend_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-
 def product_line_pairs(lines: DataFrame) -> DataFrame:
     """Product lines bought together on an invoice, and how much more often than by chance.
 
