@@ -130,6 +130,24 @@ def test_near_duplicates_match_an_exhaustive_search(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(s), group[k]) for k, s in enumerate(sets)}
 
 
+def test_texts_like_a_single_member_of_a_large_group_join_it(spark):
+    """Made-up copies of one text, and texts that are 0.8 similar to one copy and less to all others."""
+    pick = random.Random(4)
+
+    def changed(words: list[str], places: list[int], name: str) -> list[str]:
+        return [f"{name}x{k}" if k in places else w for k, w in enumerate(words)]
+
+    base = [f"w{k}" for k in range(200)]
+    copies = [changed(base, pick.sample(range(200), 5), f"copy{k}") for k in range(1500)]
+    near = [changed(copies[k], pick.sample([i for i, w in enumerate(copies[k]) if w == base[i]], 22), f"near{k}")
+            for k in range(0, 1500, 10)]
+    far = [changed(copies[k], pick.sample(range(200), 25), f"far{k}") for k in range(5, 1500, 50)]
+    texts = [" ".join(words) for words in copies + near + far]
+    found = near_duplicates.similar_components(documents(spark, texts), Scratch(spark, "t"), width=1).collect()
+    linked = len(copies) + len(near)
+    assert {r.doc_id: r.component_id for r in found} == {k: 0 if k < linked else k for k in range(len(texts))}
+
+
 ITEMS = [("a", " ".join(BASE.split()[30:50])), ("b", "one, TWO"), ("c", None), ("d", "!"), (None, "x"), ("a", "one, two")]
 
 

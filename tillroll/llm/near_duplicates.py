@@ -11,7 +11,8 @@ Every candidate is confirmed on the full sets.
 
 Large groups of near copies would never part, so each node is first tried against the
 smallest node it shares several tokens with, twice with different tokens. Only pairs that
-are not connected by then are left to the branches.
+are not connected by then are left to the branches. There a large group that is connected
+already leaves the branch, and the nodes it met are compared with every member of it.
 """
 
 from __future__ import annotations
@@ -33,6 +34,14 @@ TOKENS = 64  # those of them that branch the trees
 TREES = 12
 MAX_COMPARISONS = 8192  # pairs of a branch that are compared exhaustively
 MAX_DEPTH = 16
+SLICE_NODES = 2048  # nodes of a branch that one task compares with as many others
+
+# A connected group of this many nodes leaves a branch as a whole: a small branch at once, a
+# large one after some steps, when few nodes are left in it that are not like the group.
+GROUP_NODES = 64
+GROUP_DEPTH = 4
+VISITORS = 256  # nodes that one task compares with members of a group, and those members
+MEMBERS = 4096
 
 PIVOT_ROUNDS = 2
 PIVOT_TREES = 8
@@ -95,6 +104,68 @@ def confirm(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
     return both.mapInArrow(run, "a long, b long")
 
 
+def first_links(visitors: list[np.ndarray], members: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """(visitor, member) for each visitor that has a similar enough member, the first one."""
+    known = np.unique(np.concatenate(visitors))
+    shingles, sizes = np.concatenate(members), np.array([len(m) for m in members])
+    places = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+    found = known[places] == shingles
+    places, bounds = places[found], np.append(0, np.cumsum(found))[np.append(0, np.cumsum(sizes))]
+    for number, own in enumerate(visitors):
+        marked = np.zeros(len(known), bool)
+        marked[np.searchsorted(known, own)] = True
+        shared = np.diff(np.append(0, np.cumsum(marked[places]))[bounds])
+        similar = np.flatnonzero(100 * shared >= percent * (len(own) + sizes - shared))
+        if len(similar):
+            yield number, int(similar[0])
+
+
+def group_links(texts: DataFrame, nodes: DataFrame, met: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) from nodes to members of the groups they have met, (node, component).
+
+    Every node is compared with all members on the full sets. The pairs of a group are cut
+    into tiles of some nodes and some members, so a text travels once for many pairs.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, ids, visitors = None, [], []
+        for batch in batches:
+            tiles, nodes_, visiting = (batch[c].to_numpy(zero_copy_only=False) for c in ("tile", "node", "visiting"))
+            sets, links = list(shingle_sets(batch["text"], width)), []
+            edges = np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1])) if len(tiles) else []
+            for start, end in zip(edges, [*edges[1:], len(tiles)]):
+                if tiles[start] != tile:
+                    tile, ids, visitors = tiles[start], [], []
+                split = start + int(visiting[start:end].sum())  # visitors come first
+                ids.extend(nodes_[start:split])
+                visitors.extend(sets[start:split])
+                if visitors and split < end:
+                    links += [(ids[k], nodes_[split + m]) for k, m in first_links(visitors, sets[split:end], percent)]
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / size).alias(name))
+
+    def part(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    sizes = parts(met, VISITORS, "rows").join(parts(nodes, MEMBERS, "columns"), "component")
+    visitors = met.join(sizes, "component").select(
+        "node", "component", part("rows").alias("row"), every("columns").alias("column"), F.lit(True).alias("visiting")
+    )
+    members = nodes.select("node", "component").join(sizes, "component").select(
+        "node", "component", every("rows").alias("row"), part("columns").alias("column"), F.lit(False).alias("visiting")
+    )
+    placed = visitors.union(members).join(texts.withColumnRenamed("id", "node"), "node").select(
+        F.xxhash64("component", "row", "column").alias("tile"), "visiting", "node", "text"
+    )
+    ordered = placed.repartition("tile").sortWithinPartitions("tile", F.desc("visiting"))
+    return ordered.mapInArrow(run, "a long, b long")
+
+
 def pivot_pairs(nodes: DataFrame, number: int) -> DataFrame:
     """Each node with the smallest node of its branches, the one it meets most often.
 
@@ -143,42 +214,52 @@ def differences(a: Column, b: Column) -> Column:
     return total
 
 
-def branch_pairs(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Candidate pairs of not yet connected nodes that meet in a small branch.
+def branch_pairs(nodes: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs (a, b) of not yet connected nodes that meet in a branch, and the
+    large groups that nodes have met, (node, component).
 
     `nodes` has (node, component, tokens, bits). What makes a branch small is the number of
     pairs left to compare: nodes outside its largest component, with all its nodes. After
-    MAX_DEPTH steps the nodes of a branch share so many tokens that each is paired with the
-    branch's smallest node instead.
+    MAX_DEPTH steps large branches are compared exhaustively too, in slices.
     """
     trees = nodes.select(F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("tree"), "*")
-    members, found = chosen_paths(trees.withColumn("path", F.xxhash64("tree")), 1), None
+    members, found, met = chosen_paths(trees.withColumn("path", F.xxhash64("tree")), 1), None, None
     for depth in range(1, MAX_DEPTH + 1):
         members = members.drop("tokens")
-        parts = members.groupBy("path", "component").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node"))
+        parts = members.groupBy("path", "component").agg(F.count(F.lit(1)).alias("n"))
+        work = (F.col("size") - F.col("main.n")) * F.col("size")
         open_paths = parts.groupBy("path").agg(
             F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"),
-            F.min(F.struct("node", "component")).alias("first"),
         ).where("main.n < size").select(
-            "path", F.col("main.component").alias("main"), "first", ((F.col("size") - F.col("main.n")) * F.col("size")).alias("work"),
+            "path", F.col("main.component").alias("main"), "size", work.alias("work"),
+            ((F.col("main.n") >= GROUP_NODES) & (F.lit(depth >= GROUP_DEPTH) | (work <= MAX_COMPARISONS))).alias("grouped"),
         )
         level = scratch.save(members.join(open_paths, "path"), f"branches-{depth}")
-        small = level.where(F.col("work") <= MAX_COMPARISONS)
-        a, b = small.where("component <> main").alias("a"), small.alias("b")
-        pairs = a.join(b, (F.col("a.path") == F.col("b.path")) & (F.col("a.component") != F.col("b.component"))
+        visits = level.where("grouped AND component <> main").select("node", F.col("main").alias("component"))
+        met = visits if met is None else met.union(visits)
+        level = level.where("NOT grouped OR component <> main")
+        large = level.where(F.col("work") > MAX_COMPARISONS)
+        compared = level if depth == MAX_DEPTH else level.where(F.col("work") <= MAX_COMPARISONS)
+        a, b = compared.where("component <> main"), compared
+        same = F.col("a.path") == F.col("b.path")
+        if depth == MAX_DEPTH:
+            slices = F.ceil(F.col("size") / SLICE_NODES)
+            a, b = (
+                rows.withColumn(own, F.pmod(F.xxhash64("node"), slices))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
+                for rows, own, other in ((a, "row", "column"), (b, "column", "row"))
+            )
+            same &= (F.col("a.row") == F.col("b.row")) & (F.col("a.column") == F.col("b.column"))
+        pairs = a.alias("a").join(b.alias("b"), same & (F.col("a.component") != F.col("b.component"))
                        & ((F.col("b.component") == F.col("b.main")) | (F.col("a.node") < F.col("b.node")))
                        & (differences(F.col("a.bits"), F.col("b.bits")) <= MAX_DIFFERENCES))
         pairs = pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-        large = level.where(F.col("work") > MAX_COMPARISONS)
-        if depth == MAX_DEPTH:
-            last = large.where("component <> first.component")
-            pairs = pairs.union(last.select(F.col("first.node").alias("a"), F.col("node").alias("b")))
         pairs = scratch.save(pairs.distinct(), f"pairs-{depth}")
         found = pairs if found is None else found.union(pairs)
-        if large.isEmpty():
+        if depth == MAX_DEPTH or large.isEmpty():
             break
         members = chosen_paths(large.select("tree", "path", "node").join(nodes, "node"), depth + 1)
-    return found.distinct()
+    return found.distinct(), met.distinct()
 
 
 def similar_components(docs: DataFrame, scratch: Scratch, width: int = 5, percent: int = 80,
@@ -205,11 +286,12 @@ def similar_components(docs: DataFrame, scratch: Scratch, width: int = 5, percen
         grouped = scratch.save(
             nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), f"nodes-{number}"
         )
-    candidates = scratch.save(branch_pairs(grouped, scratch), "candidates")
-    more = scratch.save(confirm(texts, candidates, width, percent), "branch-links")
+    pairs, met = branch_pairs(grouped, scratch)
+    more = scratch.save(confirm(texts, scratch.save(pairs, "candidates"), width, percent), "branch-links")
+    to_groups = scratch.save(group_links(texts, grouped, scratch.save(met, "met"), width, percent), "group-links")
     versions = usable.join(classes, "set_key").where("id <> node").select(F.col("node").alias("a"), F.col("id").alias("b"))
     shared_ids = versions.join(classes.select(F.col("node").alias("b")).distinct(), "b", "left_semi").select("a", "b")
-    edges = links.union(more).union(shared_ids)
+    edges = links.union(more).union(to_groups).union(shared_ids)
     components = scratch.save(connected_components(edges, scratch, "components"), "components")
 
     resolved = classes.join(components, "node", "left").select(
