@@ -95,3 +95,13 @@ def test_urls_are_judged_by_rule_then_by_links(spark):
         ("friend.com", "/", None, "allow"), ("victim.com", "/", None, "allow"),
     ]
     assert url_filters.judge_pages(pages.limit(0), RULES, Scratch(spark, "t")).collect() == []
+
+
+def test_hosts_that_share_a_blocked_neighbour_are_all_blocked(spark):
+    link = '<a href="https://{}/x">'.format
+    rows = [("http://bad.org/", "")] + [(f"http://farm{k}.com/", link("bad.org")) for k in range(20)]
+    rows += [("http://farm-of-farms.com/", link("farm1.com") + link("farm2.com"))]
+    rows += [("http://news.com/", link("bad.org") + "".join(link(f"site{k}.com") for k in range(9)))]
+    pages = spark.createDataFrame([(k, u, h) for k, (u, h) in enumerate(rows)], "page_id long, url string, html string")
+    found = {r.host: r.verdict for r in url_filters.judge_pages(pages, RULES, Scratch(spark, "t")).collect()}
+    assert {host for host, verdict in found.items() if verdict == "allow"} == {"news.com"}

@@ -2,7 +2,9 @@
 
 A URL that no rule fits is judged by its host. Trust flows from hosts with allowed pages
 along their links; distrust flows from hosts with blocked pages against the links, to
-those who link to them. Both are personalised PageRank over host edges.
+those who link to them. A host takes the mean over its own links, not a part of what the
+host at the other end has to share out: who links only to a blocked host is as suspect
+when thousands do the same.
 """
 
 from __future__ import annotations
@@ -50,16 +52,19 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """Personalised PageRank (host, rank) from seeds (host, seed) along the edges.
+    """What reaches each host (host, rank) from seeds (host, seed, barrier) along the edges.
 
-    Ranks are relative to a seed's own share. Each round adds what one more link carries.
+    A host gets its seed and the damped mean of what the sources of its edges have. A source
+    passes on less by its `barrier`, from 0 to 1. Each round adds what one more link carries.
     """
-    out = edges.groupBy("source").agg(F.sum("links").alias("total"))
+    taken = edges.groupBy("target").agg(F.sum("links").alias("total"))
+    passed = 1 - F.coalesce("barrier", F.lit(0.0))
     shares = scratch.save(
-        edges.join(out, "source").select("source", "target", (F.col("links") / F.col("total")).alias("share")),
+        edges.join(taken, "target").join(seeds.select(F.col("host").alias("source"), "barrier"), "source", "left")
+        .select("source", "target", (F.col("links") / F.col("total") * passed).alias("share")).where("share > 0"),
         f"{name}-shares",
     )
-    flow = scratch.save(seeds.select("host", F.col("seed").cast("double").alias("rank")), f"{name}-0")
+    flow = scratch.save(seeds.where("seed > 0").select("host", F.col("seed").cast("double").alias("rank")), f"{name}-0")
     ranks = flow
     for number in range(1, ROUNDS + 1):
         moved = flow.join(shares, F.col("host") == F.col("source")).groupBy(F.col("target").alias("host"))
@@ -96,8 +101,11 @@ def judge_pages(pages: DataFrame, rules: dict[str, str], scratch: Scratch, id_co
         ), "seeds"
     )
     reversed_edges = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
-    trust = propagate(edges, seeds.select("host", F.col("allow").alias("seed")).where("seed > 0"), scratch, "trust")
-    distrust = propagate(reversed_edges, seeds.select("host", F.col("block").alias("seed")).where("seed > 0"), scratch, "distrust")
+    # Blocked pages pass no trust on, and allowed ones no distrust.
+    allowed = seeds.select("host", F.col("allow").alias("seed"), F.col("block").alias("barrier"))
+    blocked = seeds.select("host", F.col("block").alias("seed"), F.col("allow").alias("barrier"))
+    trust = propagate(edges, allowed, scratch, "trust")
+    distrust = propagate(reversed_edges, blocked, scratch, "distrust")
     hosts = scratch.save(
         trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full"),
         "hosts",
