@@ -104,6 +104,16 @@ def test_repeated_passages_go_byte_by_byte(spark, docs, bucket_units):
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found} == expected
 
 
+@pytest.mark.parametrize("bucket_units", [20_000, 2])
+def test_repeated_rows_keep_text_that_no_other_document_has(spark, bucket_units):
+    texts = [prose(1, 100), prose(2, 100), prose(1, 100), "ab " * 100]
+    once = documents(spark, texts)
+    found = {r.doc_id: r for r in repeated_passages.remove_repeated(once, Scratch(spark, "t"), bucket_units=bucket_units).collect()}
+    twice = repeated_passages.remove_repeated(once.union(once), Scratch(spark, "t"), bucket_units=bucket_units).collect()
+    assert bytes(found[0].kept) == texts[0].encode() and bytes(found[2].kept) == b""
+    assert len(twice) == 8 and all(r == found[r.doc_id] for r in twice)
+
+
 def shingles(text: str | None, width: int) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
     return frozenset(tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))) if words else frozenset()

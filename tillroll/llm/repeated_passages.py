@@ -118,7 +118,7 @@ def settle_units(units: DataFrame, bucket_units: int) -> DataFrame:
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # bucket and key of the row before
+        last = None  # bucket, key, id and start of the row before
         held: list[np.ndarray] = []  # different units of the bucket that is not over yet
         wide = False
 
@@ -139,7 +139,11 @@ def settle_units(units: DataFrame, bucket_units: int) -> DataFrame:
             keys = batch["key"].to_numpy()
             new_bucket = np.append(last is None or last[0] != rows[0][0], rows[0][1:] != rows[0][:-1])
             new_key = new_bucket | np.append(last is None or last[1] != keys[0], keys[1:] != keys[:-1])
-            last = rows[0][-1], keys[-1]
+            # A repeated document row gives the same unit again, which repeats nothing.
+            again = np.append(last is not None and last[2:] == (rows[1][0], rows[2][0]),
+                              (rows[1:3, 1:] == rows[1:3, :-1]).all(0)) & ~new_key
+            last = rows[0][-1], keys[-1], rows[1][-1], rows[2][-1]
+            rows, new_key, new_bucket = rows[:, ~again], new_key[~again], new_bucket[~again]
             if not new_key.all():
                 yield result(rows[:, ~new_key], 0)
             different, begins = rows[:, new_key], np.flatnonzero(new_bucket[new_key])
@@ -286,7 +290,8 @@ def remove_repeated(docs: DataFrame, scratch: Scratch, length: int = 100, id_col
     Returns the id, `n_bytes`, `n_removed`, `n_spans` (maximal removed runs) and `kept`, the
     remaining bytes. Null texts are empty; texts shorter than `length` stay whole. Ids are
     integers. Rows without an id, and rows that share an id but not a text, have no place
-    in the order and stay whole; rows repeated with equal text give equal results.
+    in the order and stay whole; rows repeated with equal text count as one document and
+    give equal results.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     version = F.xxhash64(F.coalesce("text", F.lit("")))
