@@ -208,6 +208,14 @@ def test_boilerplate_lines_go_but_copies_stay(spark):
     assert [r.text for r in sorted(other.collect())] == pages
 
 
+def test_short_pages_lose_a_long_menu_and_changed_copies_stay(spark):
+    menu = prose(500, 64)
+    pages = [f"{menu}\n{prose(k, 24)}" for k in range(20)]
+    copies = [prose(600, 400) + f"\nVisitor {k}" for k in range(12)]
+    found = site_lines.drop_boilerplate(documents(spark, pages + copies), Scratch(spark, "t")).collect()
+    assert [r.text for r in sorted(found)] == [prose(k, 24) for k in range(20)] + copies
+
+
 def test_secrets_in_usual_and_altered_spelling(spark):
     # Made-up keys.
     key = [hashlib.sha1(str(k).encode()).hexdigest() for k in range(60)]
