@@ -228,6 +228,16 @@ def test_secrets_in_usual_and_altered_spelling(spark):
     assert found[60] == found[61] == [] and [tuple(s) for s in found[62]] == [("access", 0, 20)]
 
 
+def test_altered_secrets_are_found_where_secrets_are_rare(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "TRAINING_DOCUMENTS", 20)
+    # Made-up keys.
+    key = [hashlib.sha1(str(k).encode()).hexdigest() for k in range(60)]
+    texts = [f'{prose(k, 40)} token = "{key[k]}" {prose(k + 99, 40)}' for k in range(59)]
+    texts += [f'{prose(7, 40)} TOKEN!! =!! "{key[59].upper()}"!! {prose(8, 40)}', *(prose(k, 40) for k in range(4000))]
+    found = secrets.find_secrets(documents(spark, texts), Scratch(spark, "t")).where("doc_id = 59")
+    assert [s.kind for s in found.first().spans] == ["model"]
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(3)
     texts = []

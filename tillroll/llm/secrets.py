@@ -9,6 +9,7 @@ as shouted or quoted ones. It is trained on tokens that the patterns have marked
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.storage import Scratch
 
-# Documents whose tokens the random field is trained on, and tokens around each example.
+# Documents whose tokens the random field is trained on, with and without a pattern's mark,
+# examples of either kind, and tokens around each example.
+MARKED_DOCUMENTS = 20_000
 TRAINING_DOCUMENTS = 20_000
+EXAMPLES = 2000
 WINDOW = 8
 
 KINDS = ("assign", "access", "hex", "model")
@@ -29,6 +33,8 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+_ANY = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}"""
+        r"|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 
 _NAME = re.compile(r"(password|passwd|secret|token|api_?key)s?")
@@ -101,7 +107,7 @@ def examples(texts: DataFrame) -> DataFrame:
         known = _KnownTokens()
         for batch in batches:
             windows, lists, tags = [], [], []
-            for number, value in enumerate(batch["text"]):
+            for value in batch["text"]:
                 text = value.as_py() or ""
                 tokens = [m.span() for m in re.finditer(r"\S+", text)]
                 if len(tokens) < 2 * WINDOW + 1:
@@ -109,7 +115,7 @@ def examples(texts: DataFrame) -> DataFrame:
                 codes = np.array([known[text[a:b]] for a, b in tokens])
                 own = np.zeros(len(tokens), int)
                 starts = np.array([a for a, _ in tokens])
-                centres = [WINDOW + number % (len(tokens) - 2 * WINDOW)]
+                centres = [WINDOW + zlib.crc32(text.encode()) % (len(tokens) - 2 * WINDOW)]
                 for start, _, end in pattern_spans(text):
                     first = int(np.searchsorted(starts, start, "right")) - 1
                     last = int(np.searchsorted(starts, end)) - 1
@@ -206,15 +212,21 @@ def find_secrets(docs: DataFrame, scratch: Scratch, id_column: str = "doc_id", t
 
     Spans are in order of start, then of KINDS; positions are code points, the end
     exclusive. "model" spans are those of the random field that touch no other. Null and
-    empty texts have none. When the patterns mark nothing in the training documents there
-    is nothing to learn from, and only pattern spans are returned.
+    empty texts have none. When the patterns mark nothing in any document there is nothing
+    to learn from, and only pattern spans are returned.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    chosen = texts.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(TRAINING_DOCUMENTS)
-    # At most TRAINING_DOCUMENTS ids are broadcast, and that many windows come back.
+    # Secrets may be rare, so documents that have some are chosen apart from the others.
+    marks = scratch.save(texts.groupBy("id").agg(F.max(F.coalesce(F.col("text").rlike(_ANY), F.lit(False))).alias("marked")), "marks")
+    marked, others = (
+        marks.where(part).select("id").orderBy(F.xxhash64("id"), "id").limit(count)
+        for part, count in (("marked", MARKED_DOCUMENTS), ("NOT marked", TRAINING_DOCUMENTS))
+    )
+    chosen = marked.union(others)
     windows = scratch.save(examples(texts.join(F.broadcast(chosen), "id")), "examples")
+    order = F.xxhash64("codes", "key_list", "tags")
     secret = F.exists("tags", lambda t: t > 0)
-    rows = [r for part in (secret, ~secret) for r in windows.where(part).limit(2000).collect()]
+    rows = [r for part in (secret, ~secret) for r in windows.where(part).orderBy(order).limit(EXAMPLES).collect()]
     model = None
     if any(max(r["tags"]) for r in rows):
         codes = np.array([r["codes"] for r in rows]).reshape(len(rows), 2 * WINDOW + 1, 5)
