@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    decontamination, near_duplicates, packing, quality, repeated_passages, secrets, site_lines, toxicity,
-    url_filters,
+    decontamination, near_duplicates, packing, quality, repeated_passages, secrets, site_lines,
+    token_counts, toxicity, url_filters,
 )
 from tillroll.llm.storage import Scratch
 from tillroll.llm.tokens import default_vocabulary
@@ -22,6 +22,10 @@ from tillroll.sources.tables import read_source
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 
+# The byte-level vocabulary that tokens are counted in, and the context that texts should fit.
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 1024
+
 
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
@@ -118,3 +122,11 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] != "model")
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a context."""
+    counts = token_counts.count_tokens(
+        read_source(spark, source_dir, "documents"), default_vocabulary(BYTE_VOCABULARY)
+    )
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

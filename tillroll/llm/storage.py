@@ -7,7 +7,10 @@ lost executor costs no more than its running tasks.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,28 @@ from tillroll.session import ensure_checkpoint_dir
 # What Scratch has written is read back, so nothing needs those files again.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = threading.Lock()
+_writes = 0  # at work at this moment
+_before = "false"
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """The setting on while any write is at work, then as it was before the first of them."""
+    global _writes, _before
+    with _lock:
+        if not _writes:
+            _before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+        _writes += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _writes -= 1
+            if not _writes:
+                spark.conf.set(SHUFFLE_CLEANUP, _before)
+
 
 class Scratch:
     """A new folder of intermediate tables for one run of one job."""
@@ -30,12 +55,8 @@ class Scratch:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write `df` once and return a read of the stored rows."""
         path = f"{self.root}/{name}"
-        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
-        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
+        with _shuffle_cleanup(self.spark):
             df.write.parquet(path)
-        finally:
-            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         self._tables.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
