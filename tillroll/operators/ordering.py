@@ -53,26 +53,37 @@ def numbered_slices(df: DataFrame, order: list, partitions: int | None = None, s
             source.unpersist()
 
 
+def _with_ids(slices: DataFrame, columns: list[str], id_col: str, start: int) -> DataFrame:
+    """Rows of numbered slices with their place in the whole order, counted from `start`."""
+    sizes = slices.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_slice", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    return slices.join(F.broadcast(offsets), "_slice").select(
+        (F.lit(start).cast("bigint") + F.col("_offset") + F.col("_pos")).alias(id_col), *columns
+    )
+
+
 def assign_row_ids(df: DataFrame, order: list, id_col: str, start: int = 0, stored: bool = False) -> DataFrame:
     """Number rows `start, start + 1, ...` without gaps in the order of `order`.
 
     `order` should be unique per row for the numbering to be reproducible; `stored`
     says `df` is a plain read of stored data (see `numbered_slices`).
     """
-    slices = numbered_slices(df, order, stored=stored)
-    sizes = slices.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_slice",
-        (F.sum("_size").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))).alias(
-            "_offset"
-        ),
-    ).fillna(0, subset=["_offset"])
-    numbered = slices.join(F.broadcast(offsets), "_slice")
-    out_cols = [c for c in df.columns]
-    return numbered.select(
-        (F.lit(start).cast("bigint") + F.col("_offset") + F.col("_pos")).alias(id_col),
-        *out_cols,
-    )
+    return _with_ids(numbered_slices(df, order, stored=stored), df.columns, id_col, start)
+
+
+def store_numbered(df: DataFrame, order: list, id_col: str, path: str, partitions: int | None = None) -> DataFrame:
+    """Write `df` in the order of `order` to `path`; read it back numbered from 0 without gaps.
+
+    For several tables that need the same numbers: the rows are sorted once, and every
+    reader takes only the columns it needs. `df` is a plain read of stored data.
+    """
+    n = partitions or partition_count(df.sparkSession)
+    df.repartitionByRange(n, *_cols(order)).sortWithinPartitions(*_cols(order)).select(
+        "*", F.spark_partition_id().alias("_slice"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION_MASK)).alias("_pos"),
+    ).write.parquet(path)
+    return _with_ids(df.sparkSession.read.parquet(path), df.columns, id_col, 0)
 
 
 def running_weight_before(df: DataFrame, keys: list[str], value: str, weight: str, stored: bool = False) -> DataFrame:

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import profiling
 from tillroll.operators.holidays import holiday_lookup, tag_holidays
-from tillroll.plans import built, forecast, normalized, repair, reports, star, stored, warehouse
+from tillroll.plans import (
+    analysis, built, extend, forecast, normalized, repair, reports, star, stored, versions, warehouse,
+)
 from tillroll.sources import holidays as holiday_sources
-from tillroll.sources.feed import NUMERIC_COLUMNS, valid_lines
+from tillroll.sources.feed import NUMERIC_COLUMNS, SALE_COLUMNS, redelivery_changes as delivery_changes, valid_lines
 from tillroll.sources.landed_csv import latest_files, lines_of_files
 from tillroll.sources.tables import (
     DWH_DIM_BRANCHES,
@@ -188,14 +190,27 @@ def holiday_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.holiday_comparison(tagged_sales_lines(spark, source_dir))
 
 
+def holiday_sales_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.holiday_sales_uplift(tagged_sales_lines(spark, source_dir))
+
+
+def redelivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_changes(read_source(spark, source_dir, SALES_FEED))
+
+
+def run_sales_analysis(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Run, store and list all reports on quality, branches, products, customers and holidays."""
+    return analysis.run_analysis(tagged_sales_lines(spark, source_dir), _target(spark, target_dir))
+
+
 # ---- profiles ----
 
 # Numeric sale fields, the text fields profiled as categories, and the category
 # fields whose value sets are listed.
 NUMERIC_FIELDS = list(NUMERIC_COLUMNS)
-TEXT_FIELDS = ["invoice_id", "branch", "city", "customer_type", "gender", "product_line", "date", "time", "payment"]
+TEXT_FIELDS = analysis.TEXT_FIELDS
 CATEGORY_FIELDS = ["branch", "city", "customer_type", "gender", "product_line", "payment"]
-TIME_FEATURES = ["month", "weekday", "hour"]
+TIME_FEATURES = analysis.TIME_FEATURES
 
 
 def column_info(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,6 +322,17 @@ def resume_warehouse_load(spark: SparkSession, source_dir: str, target_dir: str
     )
 
 
+def publish_warehouse_versions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish the warehouse of the landed feed, then that of the feed and the landed CSV files."""
+    target, calendar = _target(spark, target_dir), holiday_calendar(spark, source_dir)
+    columns = ["batch_id", "received_at", "line_no", *SALE_COLUMNS]
+    feed = read_source(spark, source_dir, SALES_FEED).select(*columns)
+    versions.publish_load(feed, calendar, target)
+    tills = lines_of_files(read_source(spark, source_dir, SALES_CSV_FILES)).select(*columns)
+    versions.publish_load(feed.union(tills), calendar, target)
+    return versions.describe_versions(spark, target)
+
+
 def audit_built_layers(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Build the warehouse, then audit the keys of its tables as written."""
     target = _target(spark, target_dir)
@@ -462,6 +488,14 @@ def repair_stored_warehouse(spark: SparkSession, source_dir: str, target_dir: st
     return repair.repair_star_schema(_stored(spark, source_dir), lookup, _target(spark, target_dir))
 
 
+def extend_stored_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Add the landed sales to the stored star schema, in a copy of its tables."""
+    return extend.extend_star_schema(
+        _stored(spark, source_dir), read_source(spark, source_dir, SALES_FEED), holiday_calendar(spark, source_dir),
+        _target(spark, target_dir),
+    )
+
+
 def dedupe_fact_reruns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove rerun copies from the stored fact and store the result."""
     kept = stored.dedupe_fact(read_source(spark, source_dir, DWH_FACT_SALES))

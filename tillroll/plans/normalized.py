@@ -17,6 +17,7 @@ from tillroll.operators.ordering import assign_row_ids
 
 # Order that numbers invoice items and fact rows.
 LINE_ORDER = ["invoice_id", "date", "batch_id", "line_no"]
+LINE_ID = "_line_id"
 
 
 def _lookup(lines: DataFrame, column: str, id_col: str, name_col: str) -> DataFrame:
@@ -109,13 +110,16 @@ def nds_invoices(lines: DataFrame) -> DataFrame:
     )
 
 
-def nds_invoice_items(lines: DataFrame, stored: bool = False) -> DataFrame:
+def nds_invoice_items(lines: DataFrame) -> DataFrame:
     """One item per line, numbered from 0 without gaps in (invoice_id, date,
-    batch_id, line_no) order, with product key, quantity and rounded measures.
-    `stored` says `lines` is a plain read of the stored raw table."""
-    numbered = assign_row_ids(lines, LINE_ORDER, "item_id", start=0, stored=stored)
+    batch_id, line_no) order, with product key, quantity and rounded measures."""
+    return invoice_items(assign_row_ids(lines, LINE_ORDER, LINE_ID))
+
+
+def invoice_items(numbered: DataFrame) -> DataFrame:
+    """Items of lines that have their number, from 0, in `LINE_ID`."""
     return numbered.select(
-        "item_id",
+        F.col(LINE_ID).alias("item_id"),
         "invoice_id",
         hash_key("product_line").alias("product_id"),
         F.col("quantity").cast("bigint").alias("quantity"),

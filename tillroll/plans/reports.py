@@ -392,3 +392,31 @@ def product_line_pairs(lines: DataFrame) -> DataFrame:
         (100 * both / F.col("n_b")).alias("b_to_a_pct"),
         (both * F.col("n_all") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
     )
+
+
+def holiday_sales_uplift(tagged: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per holiday name: sales on its dates against what ordinary days of the same weekday,
+    up to `weeks` weeks before and after, let expect.
+
+    The lines are reduced to one row per date before dates are compared. A holiday date
+    without any such ordinary day counts in `dates` only.
+    """
+    daily = _not_null(tagged, ["date"]).groupBy("date", "is_holiday", "holiday_name").agg(
+        F.coalesce(F.sum(F.col("total").cast(MONEY_SUM_TYPE)), F.lit(0)).alias("sales")
+    )
+    holidays = daily.where("is_holiday").select("date", "holiday_name", F.col("sales").alias("actual"))
+    near = holidays.select("date", F.explode(F.array(
+        *(F.date_add("date", 7 * week) for week in range(-weeks, weeks + 1) if week)
+    )).alias("near"))
+    ordinary = daily.where(~F.col("is_holiday")).select(F.col("date").alias("near"), "sales")
+    expected = near.join(ordinary, "near").groupBy("date").agg(
+        (F.sum("sales").cast("double") / F.count("sales")).alias("expected")
+    )
+    compared = F.col("expected").isNotNull()
+    per_name = holidays.join(expected, "date", "left").groupBy("holiday_name").agg(
+        F.count(F.lit(1)).alias("dates"), F.count_if(compared).alias("compared_dates"),
+        F.sum(F.when(compared, F.col("actual"))).cast("double").alias("actual_sales"),
+        F.sum("expected").alias("expected_sales"),
+    )
+    gain = F.col("actual_sales") - F.col("expected_sales")
+    return per_name.withColumn("uplift_pct", F.try_divide(100 * gain, F.col("expected_sales")))

@@ -4,7 +4,7 @@ star schema, with a load log that lets a stopped load resume.
 Layout under a target folder:
 
     raw/raw_sales            loadable lines, partitioned by batch_id
-    raw/quarantine           rejected lines with their reason, partitioned by batch_id
+    raw/quarantine           rejected lines with their reason, a journal of loads
     nds/<table>              the ten normalised tables
     dds/<table>              the six dimensions and fact_sales
     _load_log                one row per finished step of every run
@@ -15,36 +15,44 @@ layer is built from the stored raw table, which cuts the lineage back to the fee
 lets a resumed run continue from what was committed.
 
 A run is identified by a fingerprint of its input. A step is logged only after its
-table is committed; a resumed run of the same input redoes every step without a log
-entry (including one stopped inside its write) and reuses the logged ones, together
-with the original run's `loaded_at`.
+table is committed, with a digest of the table's content; a resumed run of the same input
+redoes every step without a log entry (including one stopped inside its write) and every
+table whose content has changed since, and reuses the others, together with the original
+run's `loaded_at`.
+
+Invoice items and facts number the lines in the same order, so the lines are sorted once,
+into a folder that the run deletes when it ends. All other tables are built from there too:
+unlike the raw table it has few files, however many batches were loaded.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timezone
+from functools import cache
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tillroll.operators.holidays import holiday_lookup
+from tillroll.operators.ordering import store_numbered
 from tillroll.plans import normalized, star
 from tillroll.sources.feed import LINE_COLUMNS, QUARANTINE_SCHEMA, RAW_SCHEMA, parsed_feed, quarantined_lines, stamp_loaded_at
-from tillroll.sources.tables import read_batches, replace_batches, table_path, write_table
+from tillroll.sources.tables import (
+    append_batches, exists, read_batches, read_journal, remove_folder, replace_batches, staged, stored_measures,
+    table_path, write_measured,
+)
 
 log = logging.getLogger(__name__)
 
 RAW_LAYER, NDS_LAYER, DDS_LAYER = "raw", "nds", "dds"
 RAW_TABLE, QUARANTINE_TABLE = "raw_sales", "quarantine"
 
-# Category columns the lookup tables are built from.
-CATEGORY_COLUMNS = ("branch", "city", "customer_type", "gender", "product_line", "payment")
-
 # Star tables in write order: dimensions first, the fact last.
 DDS_TABLES = (
     "dim_time",
@@ -63,12 +71,16 @@ LOG_SCHEMA = StructType(
         StructField("loaded_at", TimestampType()),
         StructField("step", StringType()),
         StructField("row_count", LongType()),
+        StructField("content", StringType()),
         StructField("logged_at", TimestampType()),
     ]
 )
 STARTED = "_started"
 
 
+NO_LINES = "no loadable sales lines: the star schema is not built from empty input"
+
+
 class EmptyInputError(ValueError):
     """The star schema was asked to load no lines."""
 
@@ -82,6 +94,10 @@ def raw_path(target: str) -> str:
     return table_path(target, RAW_LAYER, RAW_TABLE)
 
 
+def quarantine_path(target: str) -> str:
+    return table_path(target, RAW_LAYER, QUARANTINE_TABLE)
+
+
 def read_raw(spark: SparkSession, target: str) -> DataFrame:
     """The stored raw table, columns in table order; without rows if nothing was loadable."""
     return read_batches(spark, raw_path(target), RAW_SCHEMA)
@@ -103,113 +119,95 @@ def store_lines(
     rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
         "batch_id", "received_at", "line_no", F.col("reject_reason").alias("reason")
     )
-    replace_batches(rejected, batches, quarantine)
+    append_batches(rejected, batches, quarantine)
 
 
 def load_raw_sales(
     feed: DataFrame, target: str, loaded_at: datetime, batches: DataFrame | None = None
 ) -> DataFrame:
-    """Validate the feed, write loadable lines to the raw table and rejected ones to
-    quarantine, each partitioned by batch_id, replacing the batches present (or those
-    in `batches`, which may have no line). Returns the stored raw table."""
-    spark = feed.sparkSession
-    parsed = parsed_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store_lines(parsed, loaded_at, raw_path(target), table_path(target, RAW_LAYER, QUARANTINE_TABLE), batches)
-    finally:
-        parsed.unpersist()
-    return read_raw(spark, target)
+    """Validate the feed, write loadable lines to the raw table, partitioned by batch_id,
+    and rejected ones to quarantine, replacing the batches present (or those in `batches`,
+    which may have no line). Returns the stored raw table."""
+    with staged(parsed_feed(feed), target) as parsed:
+        store_lines(parsed, loaded_at, raw_path(target), quarantine_path(target), batches)
+    return read_raw(feed.sparkSession, target)
 
 
 def write_quarantine(feed: DataFrame, target: str) -> DataFrame:
     """Write only the rejected lines of the feed to quarantine and return them."""
-    replace_batches(quarantined_lines(feed), feed, table_path(target, RAW_LAYER, QUARANTINE_TABLE))
+    append_batches(quarantined_lines(feed), feed, quarantine_path(target))
     return read_quarantine(feed.sparkSession, target)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, table_path(target, RAW_LAYER, QUARANTINE_TABLE), QUARANTINE_SCHEMA)
+    return read_journal(spark, quarantine_path(target), QUARANTINE_SCHEMA)
 
 
 # ---- layers ----
 
 
-def _count(df: DataFrame) -> int:
-    return df.count()
+Measures = tuple[int, str]  # rows of a table and the digest of its content
 
 
-def category_combinations(raw: DataFrame) -> DataFrame:
-    """Distinct combinations of the category columns, kept for the lookup tables.
+@contextmanager
+def numbered_lines(lines: DataFrame, target: str) -> Iterator[Callable[[], DataFrame]]:
+    """Stored lines with their number in `LINE_ID`, sorted when first asked for and only once."""
+    path = f"{target.rstrip('/')}/_numbered_lines-{uuid.uuid4().hex}"
 
-    Their number is bounded by the product of the category domains, not by the
-    number of lines, so keeping them cached is cheap at any scale.
-    """
-    return raw.select(*CATEGORY_COLUMNS).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    @cache
+    def numbered() -> DataFrame:
+        return store_numbered(lines.select(*LINE_COLUMNS), normalized.LINE_ORDER, normalized.LINE_ID, path)
 
+    try:
+        yield numbered
+    finally:
+        if numbered.cache_info().currsize:
+            remove_folder(lines.sparkSession, path)
 
-def nds_builders(raw: DataFrame, categories: DataFrame | None = None) -> list[tuple[str, Callable[[], DataFrame]]]:
-    """(table, builder) of the ten normalised tables over `raw`, a read of the stored
-    raw table.
 
-    The seven lookup and segment tables are built from the distinct category
-    combinations, which is far smaller than the lines.
-    """
-    categories = categories if categories is not None else raw.select(*CATEGORY_COLUMNS).distinct()
-    per_line = {"invoices", "invoice_items", "products"}
-    out = []
-    for name, build in normalized.NDS_TABLES:
-        if name == "invoice_items":
-            out.append((name, lambda: normalized.nds_invoice_items(raw, stored=True)))
-            continue
-        source = raw if name in per_line else categories
-        out.append((name, (lambda b=build, s=source: b(s))))
-    return out
+def nds_builders(lines: Callable[[], DataFrame]) -> list[tuple[str, Callable[[], DataFrame]]]:
+    """(table, builder) of the ten normalised tables over numbered lines."""
+    builders = dict(normalized.NDS_TABLES) | {"invoice_items": normalized.invoice_items}
+    return [(name, lambda build=build: build(lines())) for name, build in builders.items()]
 
 
 def dds_builders(
-    raw: DataFrame, calendar: DataFrame, loaded_at: datetime, categories: DataFrame | None = None
+    lines: Callable[[], DataFrame], calendar: DataFrame, loaded_at: datetime
 ) -> list[tuple[str, Callable[[], DataFrame]]]:
-    """(table, builder) of the star tables over `raw`, dimensions first."""
+    """(table, builder) of the star tables over numbered lines, dimensions first."""
     lookup = holiday_lookup(calendar)
-    categories = categories if categories is not None else raw.select(*CATEGORY_COLUMNS).distinct()
     return [
-        ("dim_time", lambda: star.dim_time(raw, lookup)),
-        ("dim_cities", lambda: star.dim_cities(categories)),
-        ("dim_branches", lambda: star.dim_branches(categories)),
-        ("dim_customers", lambda: star.dim_customers(categories)),
-        ("dim_products", lambda: star.dim_products(raw)),
-        ("dim_payment_methods", lambda: star.dim_payment_methods(categories)),
-        ("fact_sales", lambda: star.fact_sales(raw, loaded_at, stored=True)),
+        ("dim_time", lambda: star.dim_time(lines(), lookup)),
+        ("dim_cities", lambda: star.dim_cities(lines())),
+        ("dim_branches", lambda: star.dim_branches(lines())),
+        ("dim_customers", lambda: star.dim_customers(lines())),
+        ("dim_products", lambda: star.dim_products(lines())),
+        ("dim_payment_methods", lambda: star.dim_payment_methods(lines())),
+        ("fact_sales", lambda: star.fact_rows(lines(), loaded_at)),
     ]
 
 
-def _write_steps(target: str, layer: str, steps, done: dict[str, int], record) -> list[tuple[str, int]]:
+def _write_steps(target: str, layer: str, steps, done: dict[str, Measures], record) -> list[tuple[str, int]]:
     counts = []
     for name, build in steps:
-        if name in done:
-            counts.append((name, done[name]))
-            continue
-        stored = write_table(build(), table_path(target, layer, name))
-        n = _count(stored)
-        record(name, n)
-        counts.append((name, n))
+        if name not in done:
+            done[name] = write_measured(build(), table_path(target, layer, name))
+            record(name, *done[name])
+        counts.append((name, done[name][0]))
     return counts
 
 
 def build_normalized_layer(raw: DataFrame, target: str) -> DataFrame:
     """Write the ten normalised tables from `raw` and return (table_name, row_count)."""
-    categories = category_combinations(raw)
-    try:
-        counts = _write_steps(target, NDS_LAYER, nds_builders(raw, categories), {}, lambda *_: None)
-    finally:
-        categories.unpersist()
+    with numbered_lines(raw, target) as lines:
+        counts = _write_steps(target, NDS_LAYER, nds_builders(lines), {}, lambda *_: None)
     return raw.sparkSession.createDataFrame(counts, COUNT_SCHEMA)
 
 
 def require_lines(raw: DataFrame) -> None:
     """Fail when there is no line to load."""
     if raw.isEmpty():
-        raise EmptyInputError("no loadable sales lines: the star schema is not built from empty input")
+        raise EmptyInputError(NO_LINES)
 
 
 def build_star_schema(raw: DataFrame, calendar: DataFrame, target: str, loaded_at: datetime) -> DataFrame:
@@ -218,12 +216,8 @@ def build_star_schema(raw: DataFrame, calendar: DataFrame, target: str, loaded_a
     Fails on empty input. Dimensions and fact are replaced on every run.
     """
     require_lines(raw)
-    categories = category_combinations(raw)
-    try:
-        steps = dds_builders(raw, calendar, loaded_at, categories)
-        counts = _write_steps(target, DDS_LAYER, steps, {}, lambda *_: None)
-    finally:
-        categories.unpersist()
+    with numbered_lines(raw, target) as lines:
+        counts = _write_steps(target, DDS_LAYER, dds_builders(lines, calendar, loaded_at), {}, lambda *_: None)
     return raw.sparkSession.createDataFrame(counts, COUNT_SCHEMA)
 
 
@@ -252,18 +246,18 @@ def _log_path(target: str) -> str:
 
 
 def _read_log(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(target))
-    except AnalysisException:
-        return None
+    path = _log_path(target)
+    return spark.read.schema(LOG_SCHEMA).parquet(path) if exists(spark, path) else None
 
 
-def _append_log(spark: SparkSession, target: str, run_id: str, loaded_at: datetime, step: str, rows: int) -> None:
-    row = [(run_id, loaded_at, step, rows, run_time())]
+def _append_log(
+    spark: SparkSession, target: str, run_id: str, loaded_at: datetime, step: str, rows: int, content: str = ""
+) -> None:
+    row = [(run_id, loaded_at, step, rows, content, run_time())]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(target))
 
 
-def _resume_point(spark: SparkSession, target: str, run_id: str) -> tuple[datetime | None, dict[str, int]]:
+def _resume_point(spark: SparkSession, target: str, run_id: str) -> tuple[datetime | None, dict[str, Measures]]:
     """The latest started run of this input and the steps it finished."""
     logged = _read_log(spark, target)
     if logged is None:
@@ -275,19 +269,24 @@ def _resume_point(spark: SparkSession, target: str, run_id: str) -> tuple[dateti
     steps = (
         logged.filter((F.col("run_id") == run_id) & (F.col("loaded_at") == F.lit(latest)) & (F.col("step") != STARTED))
         .groupBy("step")
-        .agg(F.max("row_count").alias("row_count"))
+        .agg(F.max_by(F.struct("row_count", "content"), "logged_at").alias("table"))
         .collect()
     )
-    return latest, {r["step"]: r["row_count"] for r in steps}
+    return latest, {r["step"]: tuple(r["table"]) for r in steps}
+
+
+def finished_tables(spark: SparkSession, target: str, run_id: str) -> dict[str, Measures]:
+    """Rows and content digest of every table that the latest run of this input has written."""
+    return _resume_point(spark, target, run_id)[1]
 
 
-def _stored_rows(spark: SparkSession, target: str, name: str) -> int | None:
-    """Rows that a logged table still has, or None if it can't be read any more."""
+def _found(spark: SparkSession, target: str, name: str) -> Measures | None:
+    """What a logged table holds now, or None if it can't be read any more."""
     try:
         if name == RAW_TABLE:
-            return read_raw(spark, target).count()
+            return stored_measures(read_raw(spark, target).select(*LINE_COLUMNS))
         layer = DDS_LAYER if name in DDS_TABLES else NDS_LAYER
-        return spark.read.parquet(table_path(target, layer, name)).count()
+        return stored_measures(spark.read.parquet(table_path(target, layer, name)))
     except AnalysisException:
         return None
 
@@ -303,8 +302,8 @@ def build_warehouse(
     the ten normalised tables and the seven star tables.
 
     With `resume`, a stopped run of the same input is finished: committed steps are
-    kept if they still have their rows, and the rest are redone. `after_step` is called with each step's name once
-    its table is committed and logged.
+    kept if their tables still hold what was written, and the rest are redone. `after_step`
+    is called with each step's name once its table is committed and logged.
     """
     spark = feed.sparkSession
     run_id = input_fingerprint(feed, calendar)
@@ -315,26 +314,24 @@ def build_warehouse(
     else:
         log.info("resuming load %s from %s; %d steps already committed", run_id, loaded_at, len(done))
 
-    def record(step: str, rows: int) -> None:
-        _append_log(spark, target, run_id, loaded_at, step, rows)
+    def record(step: str, rows: int, content: str) -> None:
+        _append_log(spark, target, run_id, loaded_at, step, rows, content)
         if after_step is not None:
             after_step(step)
 
-    counts: list[tuple[str, int]] = []
-    done = {name: rows for name, rows in done.items() if _stored_rows(spark, target, name) == rows}
-    if RAW_TABLE in done:
-        raw_rows = done[RAW_TABLE]
-    else:
-        raw_rows = _count(load_raw_sales(feed, target, loaded_at))
-        record(RAW_TABLE, raw_rows)
-    counts.append((RAW_TABLE, raw_rows))
-    raw = read_raw(spark, target)
-    categories = category_combinations(raw)
-    try:
-        counts += _write_steps(target, NDS_LAYER, nds_builders(raw, categories), done, record)
-        if not all(name in done for name in DDS_TABLES):
-            require_lines(raw)
-        counts += _write_steps(target, DDS_LAYER, dds_builders(raw, calendar, loaded_at, categories), done, record)
-    finally:
-        categories.unpersist()
+    done = {name: table for name, table in done.items() if _found(spark, target, name) == table}
+    with ExitStack() as run:
+        if RAW_TABLE in done:
+            lines = run.enter_context(numbered_lines(read_raw(spark, target), target))
+        else:
+            parsed = run.enter_context(staged(parsed_feed(feed), target))
+            store_lines(parsed, loaded_at, raw_path(target), quarantine_path(target))
+            lines = run.enter_context(numbered_lines(parsed.where("reject_reason is null"), target))
+            done[RAW_TABLE] = stored_measures(lines().select(*LINE_COLUMNS))
+            record(RAW_TABLE, *done[RAW_TABLE])
+        counts = [(RAW_TABLE, done[RAW_TABLE][0])]
+        counts += _write_steps(target, NDS_LAYER, nds_builders(lines), done, record)
+        if not done[RAW_TABLE][0]:
+            raise EmptyInputError(NO_LINES)
+        counts += _write_steps(target, DDS_LAYER, dds_builders(lines, calendar, loaded_at), done, record)
     return spark.createDataFrame(counts, COUNT_SCHEMA)

@@ -14,7 +14,7 @@ hash aggregate over the whole row, which combines copies map-side before the shu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
@@ -222,3 +222,46 @@ def quarantined_lines(feed: DataFrame) -> DataFrame:
 def stamp_loaded_at(lines: DataFrame, loaded_at) -> DataFrame:
     """Add the run's load time; `loaded_at` is one value for the whole run."""
     return lines.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+
+
+def redelivery_changes(feed: DataFrame) -> DataFrame:
+    """What each repeated delivery of a file changed against the delivery before it.
+
+    One row per cell whose text differs, and one per line that only one of the two has. Only
+    files delivered more than once are compared. Every line is sent to the delivery it is new
+    in and to the one it is old in, so both meet in one aggregate over single lines, however
+    large a file is; rows landed twice are combined before they move.
+    """
+    require_columns(feed)
+    deliveries = feed.select("batch_id", "received_at").distinct()
+    in_file = Window.partitionBy("batch_id").orderBy("received_at")
+    neighbours = deliveries.select(
+        "batch_id", "received_at", F.lag("received_at").over(in_file).alias("earlier"),
+        F.lead("received_at").over(in_file).alias("later"),
+    ).where("earlier is not null or later is not null")
+    cells = F.struct(*SALE_COLUMNS)
+    roles = F.array(
+        F.struct(F.col("received_at").alias("at"), F.col("earlier").alias("previous_at"), cells.alias("new"),
+                 F.lit(None).cast(feed.select(*SALE_COLUMNS).schema).alias("old")),
+        F.struct(F.col("later").alias("at"), F.col("received_at").alias("previous_at"),
+                 F.lit(None).cast(feed.select(*SALE_COLUMNS).schema).alias("new"), cells.alias("old")),
+    )
+    lines = feed.join(neighbours, ["batch_id", "received_at"]).select("batch_id", "line_no", F.explode(roles).alias("r"))
+    pairs = lines.select("batch_id", "line_no", "r.*").where("at is not null and previous_at is not null").groupBy(
+        "batch_id", "at", "previous_at", "line_no"
+    ).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+
+    def row(change: str, name: str | None = None) -> F.Column:
+        values = {"old_value": F.col(f"old.{name}") if name else F.lit(None), "new_value": F.col(f"new.{name}") if name else F.lit(None)}
+        return F.struct(F.lit(change).alias("change"), F.lit(name).cast("string").alias("column_name"),
+                        *(v.cast("string").alias(n) for n, v in values.items()))
+
+    corrected = F.array_compact(F.array(*(
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), row("changed", c)) for c in SALE_COLUMNS
+    )))
+    changes = F.when(F.col("old").isNull(), F.array(row("added"))).when(
+        F.col("new").isNull(), F.array(row("removed"))
+    ).otherwise(corrected)
+    return pairs.select(
+        "batch_id", F.col("at").alias("received_at"), "previous_at", "line_no", F.explode(changes).alias("c")
+    ).select("batch_id", "received_at", "previous_at", "line_no", "c.*")

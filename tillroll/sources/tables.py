@@ -8,12 +8,15 @@ read the stored rows instead of recomputing their lineage.
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import TARGET_ROOT_SETTING, partition_count
+from tillroll.session import TARGET_ROOT_SETTING
 
 # Names of the landed and stored tables this library reads.
 SALES_FEED = "sales_feed"
@@ -29,7 +32,6 @@ DWH_DIM_PAYMENT_METHODS = "dwh_dim_payment_methods"
 DWH_DIM_TIME = "dwh_dim_time"
 
 
-
 def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -63,38 +65,125 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
-def replace_batches(rows: DataFrame, loaded: DataFrame, path: str, spread_by: str = "line_no") -> None:
+def _measures(df: DataFrame) -> list[Column]:
+    """Number of rows and two sums over their hashes, whatever order the rows have."""
+    cells = F.xxhash64(*(F.col(f"`{c}`") for c in df.columns))
+    return [
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.bit_xor(cells), F.lit(0)).alias("mixed"),
+        F.coalesce(F.sum(cells % 1_000_003), F.lit(0)).alias("added"),
+    ]
+
+
+def _measured(figures) -> tuple[int, str]:
+    return figures["rows"], f"{figures['rows']}:{figures['mixed']}:{figures['added']}"
+
+
+def write_measured(df: DataFrame, path: str, mode: str = "overwrite") -> tuple[int, str]:
+    """Write `df` to the table at `path`; its number of rows and content digest.
+
+    Both are taken while the rows are written, so the table isn't read again.
+    """
+    seen = Observation()
+    df.observe(seen, *_measures(df)).write.mode(mode).parquet(path)
+    return _measured(seen.get)
+
+
+def stored_measures(df: DataFrame) -> tuple[int, str]:
+    """Number of rows and content digest of a stored table, as `write_measured` gives them."""
+    return _measured(df.agg(*_measures(df)).first())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at `path`."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has made itself in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def staged(df: DataFrame, target: str) -> Iterator[DataFrame]:
+    """Rows that several steps of one run read, stored under `target` until the run ends.
+
+    Unlike cached rows they outlive a lost executor and take no room on executors.
+    """
+    path = f"{target.rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        remove_folder(df.sparkSession, path)
+
+
+# ---- tables kept by batch ----
+#
+# A table that users query by file is partitioned by `batch_id`, and a reloaded batch
+# overwrites its partition. Side tables are journals instead: every load appends its rows
+# and then the list of its batches, and a reader takes each batch from its latest load. A
+# load then costs a few files however many batches it has, and one that stops before its
+# list is written changes nothing.
+
+
+def append_batches(rows: DataFrame, loaded: DataFrame, path: str) -> DataFrame:
+    """Add a load to the journal at `path`: all batches in `loaded`, with the rows in `rows`.
+
+    Returns the rows of this load as stored.
+    """
+    load = time.time_ns()
+    rows.withColumn("_load", F.lit(load)).write.mode("append").parquet(f"{path}/rows")
+    batches = loaded.select("batch_id").distinct()
+    batches.withColumn("_load", F.lit(load)).write.mode("append").parquet(f"{path}/loads")
+    stored = rows.sparkSession.read.schema(rows.schema.add("_load", "long")).parquet(f"{path}/rows")
+    return stored.where(F.col("_load") == load).drop("_load")
+
+
+def read_journal(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of each batch's latest load, columns in schema order."""
+    latest = spark.read.schema("batch_id string, _load long").parquet(f"{path}/loads").groupBy("batch_id").agg(
+        F.max("_load").alias("_load")
+    )
+    rows = spark.read.schema(f"{schema}, _load long").parquet(f"{path}/rows")
+    return rows.join(latest, ["batch_id", "_load"], "left_semi").select(*(part.split()[0] for part in schema.split(", ")))
+
+
+def replace_batches(rows: DataFrame, loaded: DataFrame, path: str) -> None:
     """Replace, for every `batch_id` in `loaded`, the batch's rows at `path` by those of `rows`.
 
-    A batch that has no rows now gets one whose `spread_by` is null, as a partition without
-    any file would keep its earlier rows. `read_batches` leaves such rows out.
+    A stored batch that has no rows now gets one whose `line_no` is null, as a partition
+    without any file would keep its earlier rows. `read_batches` leaves such rows out.
     """
-    emptied = loaded.select("batch_id").distinct().join(rows.select("batch_id").distinct(), "batch_id", "left_anti")
-    replace_partitions(rows.unionByName(emptied, allowMissingColumns=True), path, ("batch_id",), (spread_by,))
+    spark = rows.sparkSession
+    if exists(spark, path):
+        stored = spark.read.schema("batch_id string").parquet(path).distinct()
+        emptied = loaded.select("batch_id").join(stored, "batch_id", "left_semi").distinct()
+        emptied = emptied.join(rows.select("batch_id").distinct(), "batch_id", "left_anti")
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    replace_partitions(rows, path, ("batch_id",))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, spread_by: str = "line_no") -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of a table that `replace_batches` maintains, columns in schema order."""
     stored = spark.read.schema(schema).parquet(path)
-    return stored.filter(F.col(spread_by).isNotNull()).select(*(part.split()[0] for part in schema.split(", ")))
+    return stored.filter(F.col("line_no").isNotNull()).select(*(part.split()[0] for part in schema.split(", ")))
 
 
-def replace_partitions(
-    df: DataFrame, path: str, partition_by: tuple[str, ...], spread_by: tuple[str, ...] = ()
-) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Overwrite only the partitions of `path` that occur in `df`.
 
     Partitions absent from `df` are left as they are, so reloading one file replaces
     that file's rows and nothing else.
 
-    Rows are range-partitioned on `partition_by` followed by `spread_by` before the
-    write: a table partition's rows stay together in one task (one file) unless the
-    partition is large, in which case `spread_by` splits it over several tasks, so a
-    partition holding a third of the rows does not land in a single task.
+    Rows are rebalanced on `partition_by` before the write: small table partitions are
+    written together by one task, one file each, and one that is large, such as a file
+    with a third of all rows, is split over several tasks.
     """
-    spread = df.repartitionByRange(partition_count(df.sparkSession), *partition_by, *spread_by)
     (
-        spread.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .format("parquet")

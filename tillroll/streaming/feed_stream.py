@@ -5,10 +5,11 @@ delivery are kept as they came; a micro-batch's rows are merged with them, so it
 matter how a delivery is spread over files and micro-batches. A later delivery of a file
 takes the place of the earlier one, and an older one that comes late is ignored.
 
-From the merged rows the file's partition of the raw table, of the quarantine and of the
-daily contribution table is written anew, by the same rules as the batch load. What is
-written depends only on the rows that have landed, so a replayed micro-batch changes
-nothing; with the query's checkpoint, a restart neither loses nor repeats rows.
+From the merged rows the file's partition of the raw table is written anew, and the
+quarantine and the daily contributions get the file's new rows in place of the earlier ones,
+by the same rules as the batch load. What is written depends only on the rows that have
+landed, so a replayed micro-batch changes nothing; with the query's checkpoint, a restart
+neither loses nor repeats rows.
 
 The daily figures are kept at (date, batch_id, branch, invoice_id) grain, which is
 what makes a redelivered file removable and distinct invoices countable; the daily
@@ -17,7 +18,6 @@ report sums that table per (date, branch).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,7 +28,7 @@ from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.feed import (
     QUARANTINE_SCHEMA, RAW_SCHEMA, SALE_COLUMNS, counted_lines, parse_lines, require_columns,
 )
-from tillroll.sources.tables import read_batches, replace_batches
+from tillroll.sources.tables import append_batches, exists, read_batches, read_journal
 
 LANDED_SCHEMA = "batch_id string, received_at timestamp, line_no int, " + ", ".join(f"{c} string" for c in SALE_COLUMNS)
 DAILY_SCHEMA = (
@@ -65,10 +65,9 @@ class FeedStreamSink:
 
     def landed(self, spark: SparkSession) -> DataFrame:
         """The rows of each file's latest delivery that have landed so far."""
-        try:
-            return read_batches(spark, self.landed_path, LANDED_SCHEMA)
-        except AnalysisException:
-            return spark.createDataFrame([], LANDED_SCHEMA)
+        if exists(spark, f"{self.landed_path}/loads"):
+            return read_journal(spark, self.landed_path, LANDED_SCHEMA)
+        return spark.createDataFrame([], LANDED_SCHEMA)
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
         """Load one micro-batch of landed rows."""
@@ -76,11 +75,9 @@ class FeedStreamSink:
         require_columns(batch)
         ensure_checkpoint_dir(spark)
         known = self.landed(spark).join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
-        # Stored before the tables it reads from are written anew.
-        merged = counted_lines(known.unionByName(batch.select(*known.columns))).checkpoint()
+        merged = append_batches(counted_lines(known.unionByName(batch.select(*known.columns))), batch, self.landed_path)
         if merged.isEmpty():
             return
-        replace_batches(merged, merged, self.landed_path)
         parsed = parse_lines(merged).persist()
         try:
             store_lines(parsed, run_time(), self.raw_path, self.quarantine_path)
@@ -91,7 +88,7 @@ class FeedStreamSink:
                 F.sum(F.col("total").cast(MONEY_SUM_TYPE)).alias("sales"),
                 F.sum("quantity").cast("bigint").alias("quantity"),
             )
-            replace_batches(contributions, parsed, self.daily_path, "date")
+            append_batches(contributions, parsed, self.daily_path)
         finally:
             parsed.unpersist()
 
@@ -101,11 +98,11 @@ class FeedStreamSink:
         return read_batches(spark, self.raw_path, RAW_SCHEMA)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.quarantine_path, QUARANTINE_SCHEMA)
+        return read_journal(spark, self.quarantine_path, QUARANTINE_SCHEMA)
 
     def daily_branch_sales(self, spark: SparkSession) -> DataFrame:
         """Sales, transactions, lines and quantity per (date, branch)."""
-        contributions = read_batches(spark, self.daily_path, DAILY_SCHEMA, "date")
+        contributions = read_journal(spark, self.daily_path, DAILY_SCHEMA)
         return (
             contributions.groupBy("date", "branch")
             .agg(
