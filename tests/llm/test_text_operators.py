@@ -63,7 +63,6 @@ def test_packing_keeps_every_token_once(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(docs.coalesce(1), vocabulary, 2, capacity=64).collect()
     for k, text in enumerate(TEXTS):
         own = sorted((p.start, bytes(p.ids)) for p in pieces if p.doc_id == k)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.storage import Scratch
+from tillroll.llm.workers import releasing
 
 # Words that one automaton may hold, which bounds what is broadcast and kept in memory;
 # more items make more blocks, each matched in its own pass over the documents.
@@ -208,7 +209,7 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = 10, id_column:
                     names=["id", "text", "n_words", "spans", "items"],
                 )
 
-        current = current.mapInArrow(run, T.StructType(kinds + _MATCHES))
+        current = current.mapInArrow(releasing(run), T.StructType(kinds + _MATCHES))
     return current.withColumnsRenamed({"id": id_column, "text": text_column})
 
 

@@ -45,6 +45,10 @@ def powers(base: int, count: int) -> np.ndarray:
     return have[:count]
 
 
+def forget_powers() -> None:
+    _powers.clear()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import connected_components
 from tillroll.llm.hashing import shingle_sets
 from tillroll.llm.storage import Scratch
+from tillroll.llm.workers import releasing
 
 SKETCH_TOKENS = 128  # minwise tokens whose low four bits are compared
 TOKENS = 64  # those of them that branch the trees
@@ -85,7 +86,7 @@ def sketches(texts: DataFrame, width: int) -> DataFrame:
                 names=["id", "n_shingles", "set_key", "tokens", "bits"],
             )
 
-    return texts.mapInArrow(run, "id long, n_shingles long, set_key binary, tokens array<int>, bits array<long>")
+    return texts.mapInArrow(releasing(run), "id long, n_shingles long, set_key binary, tokens array<int>, bits array<long>")
 
 
 def confirm(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -101,7 +102,7 @@ def confirm(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
     first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(run, "a long, b long")
+    return both.mapInArrow(releasing(run), "a long, b long")
 
 
 def first_links(visitors: list[np.ndarray], members: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tillroll.llm.tokens import encoder
+from tillroll.llm.workers import releasing
 
 # Pieces that wait for a window; with this many lengths to choose from, nearly every
 # window is filled exactly.
@@ -170,4 +171,4 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 4096,
         if rows:
             yield batch()
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(releasing(run), schema)

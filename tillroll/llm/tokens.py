@@ -10,8 +10,8 @@ from __future__ import annotations
 import functools
 import os
 
-# Entries that a table of known runs or words may hold before it is emptied.
-TABLE_ENTRIES = 300_000
+# Characters of known runs or words that a table may hold before it is emptied.
+TABLE_CHARACTERS = 2 << 20
 
 # Texts with these separators, which str.split() drops and the vocabulary keeps, are
 # encoded whole.
@@ -39,10 +39,13 @@ class _Table(dict):
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.characters = 0
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= TABLE_ENTRIES:
+        self.characters += len(key)
+        if self.characters > TABLE_CHARACTERS:
             self.clear()
+            self.characters = len(key)
         value = self[key] = self.compute(key)
         return value
 
@@ -55,7 +58,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # The text of a special token is that token, so texts that may hold one are encoded whole.
+        self.special_starts = {t.content[:2] for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.words = regex.compile(_WORDS).findall
@@ -78,12 +82,12 @@ class WordEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if any(c in text for c in _KEPT_SEPARATORS):
+        if any(c in text for c in _KEPT_SEPARATORS) or any(s in text for s in self.special_starts):
             return self._encode_whole(text)
         return b"".join(map(self.known_runs.__getitem__, text.split()))
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def encoder(path: str) -> WordEncoder:
-    """One encoder for each vocabulary in a Python worker, kept between tasks."""
+    """The encoder of a vocabulary; `release_memory` drops it when a task ends."""
     return WordEncoder(path)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import Scratch
+from tillroll.llm.workers import releasing
 
 # Bounds on what is learned from: labelled rows read, documents the classifier sees, and
 # lexicon entries.
@@ -69,7 +70,7 @@ def labelled_counts(labelled: DataFrame) -> DataFrame:
             names=["entry", "toxic", "clean"],
         )
 
-    return labelled.mapInArrow(run, "entry string, toxic long, clean long")
+    return labelled.mapInArrow(releasing(run), "entry string, toxic long, clean long")
 
 
 def learn_lexicon(labelled: DataFrame) -> tuple[list[str], float]:
@@ -122,7 +123,7 @@ def find_entries(docs: DataFrame, lexicon: list[str]) -> DataFrame:
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(run, f"id {kind}, entries array<int>, votes int")
+    return docs.select("id", "text").mapInArrow(releasing(run), f"id {kind}, entries array<int>, votes int")
 
 
 def label_model(patterns: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 30) -> np.ndarray:
