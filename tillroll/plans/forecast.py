@@ -40,5 +40,6 @@ def branch_sales_forecast(lines: DataFrame) -> DataFrame:
     return days.join(weekdays, ["branch", "start", "weekday"], "left").join(actual, ["branch", "sales_date"], "left").select(
         "branch", "sales_date",
         F.when(F.col("sales_date") <= F.col("last_day"), F.coalesce("sales", F.lit(0.0))).alias("actual_sales"),
-        (F.coalesce("sold", F.lit(0.0)) / weeks).alias("forecast_sales"),
+        # A weekday with more refunds than sales lets expect nothing, not less.
+        (F.greatest(F.coalesce("sold", F.lit(0.0)), F.lit(0.0)) / weeks).alias("forecast_sales"),
     )

@@ -76,13 +76,17 @@ def read_calendar_table(spark: SparkSession, path: str) -> DataFrame:
     return conform_calendar(raw)
 
 
+# Cells keep their outer white space, quotes, backslashes and line breaks.
+EXACT_CELLS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a calendar CSV with a header; empty, with a warning, if absent.
 
     Without an `ord` column, file order is kept by the row's position in the file.
     """
     try:
-        raw = spark.read.option("header", True).csv(path)
+        raw = spark.read.options(header=True, multiLine=True, **EXACT_CELLS).csv(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
@@ -98,7 +102,7 @@ def write_calendar_csv(calendar: DataFrame, path: str) -> None:
         .orderBy("ord")
         .coalesce(1)
         .write.mode("overwrite")
-        .option("header", True)
+        .options(header=True, quoteAll=True, **EXACT_CELLS)
         .csv(path)
     )
 
