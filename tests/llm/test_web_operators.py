@@ -7,13 +7,14 @@ import gzip
 import hashlib
 import io
 import json
+import random
 import struct
 import zipfile
 
 import pyarrow as pa
 import pytest
 
-from tillroll.llm import url_filters, web_archives
+from tillroll.llm import jobs, url_filters, web_archives
 from tillroll.llm.storage import Scratch
 
 
@@ -43,7 +44,8 @@ def test_records_are_read_in_place(spark, target):
         f.write(package([*(record(k, p) for k, p in enumerate(payloads)), record(3, None, 1), record(4, None, 77)]))
     with open(f"{target}/b.wacz", "wb") as f:
         f.write(package([]))
-    rows = web_archives.with_full_payloads(web_archives.read_records(web_archives.packages(spark, target))).collect()
+    records = web_archives.without_payloads(web_archives.read_records(web_archives.packages(spark, target)))
+    rows = web_archives.resolve_revisits(records).collect()
     found = {r.record_id: (r.payload_bytes, r.payload_digest) for r in rows}
     expected = {f"<r:{k}>": (len(p), base64.b32encode(hashlib.sha1(p).digest()).decode()) for k, p in enumerate(payloads)}
     assert found == expected | {"<r:3>": expected["<r:1>"], "<r:4>": (None, None)}
@@ -72,6 +74,21 @@ def test_compressed_and_damaged_packages_fail_with_a_reason():
         web_archives.members(pa.BufferReader(b"x" * 100))
 
 
+def test_pages_come_back_from_their_archives(spark, target):
+    """Equal payloads refer to the page with the greatest id; repeated pages stay repeated."""
+    html = ["<p>a</p>", None, "", "<p>a</p>", "ü" * 70_000, "<p>a</p>"]
+    rows = [(k, f"http://x.org/{k}", h) for k, h in enumerate(html)]
+    pages = spark.createDataFrame([*rows, rows[0], rows[5]], "page_id long, url string, html string")
+    pages.write.parquet(f"{target}/pages.parquet")
+    expected = []
+    for page_id, _, h in [*rows, rows[0], rows[5]]:
+        payload = (h or "").encode()
+        first = max(k for k, other in enumerate(html) if (other or "") == (h or ""))
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    assert sorted(map(tuple, jobs.archived_pages(spark, target).collect()), key=str) == sorted(expected, key=str)
+
+
 RULES = {"net/": "block", "example.net/en/": "allow", "bad.org/": "block", "good.org/": "allow"}
 
 
@@ -105,3 +122,31 @@ def test_hosts_that_share_a_blocked_neighbour_are_all_blocked(spark):
     pages = spark.createDataFrame([(k, u, h) for k, (u, h) in enumerate(rows)], "page_id long, url string, html string")
     found = {r.host: r.verdict for r in url_filters.judge_pages(pages, RULES, Scratch(spark, "t")).collect()}
     assert {host for host, verdict in found.items() if verdict == "allow"} == {"news.com"}
+
+
+def test_one_bad_link_on_a_large_site_is_not_held_against_it(spark):
+    rows = [("http://bad.org/", "")] + [(f"http://site.com/{k}", "") for k in range(500)]
+    rows += [("http://site.com/x", '<a href="http://bad.org/">')]
+    pages = spark.createDataFrame([(k, u, h) for k, (u, h) in enumerate(rows)], "page_id long, url string, html string")
+    found = url_filters.judge_pages(pages.union(pages), RULES, Scratch(spark, "t"))
+    assert {(r.host, r.verdict) for r in found.collect()} == {("bad.org", "block"), ("site.com", "allow")}
+
+
+def test_distrust_is_the_personalised_pagerank_of_blocked_hosts(spark):
+    """Walks from each host over a made-up graph, followed step by step."""
+    pick = random.Random(4)
+    hosts = [f"h{k}.com" for k in range(12)] + ["bad.org", "x.bad.org"]
+    links = {h: [pick.choice([o for o in hosts if o != h]) for _ in range(pick.randint(1, 5))] for h in hosts}
+    rows = [(k, f"http://{h}/", "".join(f'<a href="http://{t}/">' for t in links[h])) for k, h in enumerate(hosts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.host: r.distrust for r in url_filters.judge_pages(pages, RULES, Scratch(spark, "t")).collect()}
+    for start in hosts:
+        at, met = {start: 1.0}, 0.0
+        for _ in range(200):
+            met += sum(p for h, p in at.items() if h.endswith("bad.org"))
+            onward: dict[str, float] = {}
+            for h, p in at.items():
+                for target in links[h]:
+                    onward[target] = onward.get(target, 0.0) + url_filters.DAMPING * p / len(links[h])
+            at = onward
+        assert abs(found[start] - met) <= url_filters.TOLERANCE, start

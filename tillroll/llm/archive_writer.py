@@ -1,4 +1,4 @@
-"""Packs the `pages` table into web archives, so that the package reader has work to do."""
+"""Writing crawled pages as ZIP-packaged web archives, each payload only once."""
 
 from __future__ import annotations
 
@@ -11,12 +11,10 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm import web_archives
-from tillroll.llm.storage import Scratch
-from tillroll.sources.tables import read_source
+from tillroll.llm.web_archives import open_path
 
 RECORD_ID = "urn:page:"
 
@@ -39,10 +37,27 @@ def _record(page_id: int, url: str | None, payload: bytes, original: int | None)
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
+def with_originals(pages: DataFrame) -> DataFrame:
+    """Pages (page_id, url, payload) with the `original` that a page repeats, or null.
+
+    Of pages with equal payloads the one with the greatest id is the original. The payloads
+    meet by digest only, and a payload that a third of all pages share is joined in parts.
+    """
+    pages = pages.withColumn("sha", F.unhex(F.sha1("payload")))
+    originals = pages.groupBy("sha").agg(F.max("page_id").alias("original"))
+    return pages.join(originals, "sha").withColumn(
+        "original", F.when(F.col("page_id") != F.col("original"), F.col("original"))
+    ).drop("sha")
+
+
 def write_packages(pages: DataFrame, folder: str) -> DataFrame:
-    """One package per task of (page_id, url, payload, original); returns their paths."""
+    """One package per task of (page_id, url, payload, original); returns their paths.
+
+    A page with an original becomes a revisit record, which has no payload of its own.
+    Repeated rows become records of their own.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = web_archives.open_path(folder)
+        system, root = open_path(folder)
         system.create_dir(root, recursive=True)
         name, index, offset = f"{uuid.uuid4().hex}.wacz", [], 0
         with system.open_output_stream(f"{root}/{name}") as out, zipfile.ZipFile(out, "w") as package:
@@ -58,25 +73,3 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"]})
 
     return pages.mapInArrow(run, "path string")
-
-
-def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every page written as a WARC record and read back from its package."""
-    scratch = Scratch(spark, "web-archives")
-    pages = read_source(spark, source_dir, "pages").select(
-        "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    ).withColumn("sha", F.unhex(F.sha1("payload")))
-    originals = pages.groupBy("sha").agg(F.max("page_id").alias("original"))
-    linked = pages.join(originals, "sha").withColumn(
-        "original", F.when(F.col("page_id") != F.col("original"), F.col("original"))
-    )
-    paths = scratch.save(write_packages(linked, f"{scratch.root}/packages"), "paths")
-    records = web_archives.with_full_payloads(web_archives.read_records(paths))
-
-    def page(column: str):
-        return F.regexp_extract(column, rf"^<{RECORD_ID}(-?\d+)>$", 1).try_cast("long")
-
-    return records.select(
-        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        page("refers_to").alias("refers_to"),
-    )

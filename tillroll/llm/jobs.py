@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    decontamination, near_duplicates, packing, quality, repeated_passages, secrets, site_lines,
-    token_counts, toxicity, url_filters,
+    archive_writer, decontamination, near_duplicates, packing, quality, repeated_passages, secrets, site_lines,
+    token_counts, toxicity, url_filters, web_archives,
 )
 from tillroll.llm.storage import Scratch
 from tillroll.llm.tokens import default_vocabulary
@@ -130,3 +130,22 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         read_source(spark, source_dir, "documents"), default_vocabulary(BYTE_VOCABULARY)
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page archived as a WARC record, and what the archives say about it."""
+    scratch = Scratch(spark, "web-archives")
+    pages = read_source(spark, source_dir, "pages").select(
+        "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    )
+    packages = archive_writer.write_packages(archive_writer.with_originals(pages), f"{scratch.root}/packages")
+    records = web_archives.read_records(scratch.save(packages, "paths"))
+    described = web_archives.resolve_revisits(scratch.save(web_archives.without_payloads(records), "records"))
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, rf"^<{archive_writer.RECORD_ID}(-?\d+)>$", 1).try_cast("long")
+
+    return described.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"),
+    )

@@ -22,6 +22,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import partition_count
+
 RANGE_BYTES = 8 << 20  # records of about this size are read together
 
 _END, _END64, _LOCATOR64, _ENTRY = b"PK\5\6", b"PK\6\6", b"PK\6\7", b"PK\1\2"
@@ -182,21 +184,28 @@ def read_records(paths: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(found, pa.schema(texts))
 
     places = paths.select("path").mapInArrow(ranges, "path string, start long, lengths array<long>")
-    return places.repartition("path", "start").mapInArrow(records, RECORD_SCHEMA)
+    # A fixed number of tasks: these rows are tiny, what they stand for is not.
+    tasks = partition_count(paths.sparkSession)
+    return places.repartition(tasks, "path", "start").mapInArrow(records, RECORD_SCHEMA)
+
+
+def without_payloads(records: DataFrame) -> DataFrame:
+    """Records with the size of their payload, `payload_bytes`, in its place."""
+    return records.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload")
 
 
-def with_full_payloads(records: DataFrame) -> DataFrame:
-    """Records with `payload_bytes`; revisits take it and the digest from what they refer to.
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """Records without payloads; revisits take size and digest from what they refer to.
 
-    A revisit whose record is missing keeps its own digest and has no size.
+    `records` should be stored, as it is read twice. A revisit whose record is missing keeps
+    its own digest and has no size. If several records share an id, as repeated pages do, a
+    revisit takes the largest of them and stays one row.
     """
-    sized = records.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-    originals = sized.where("record_type <> 'revisit'").select(
-        F.col("record_id").alias("original"), F.col("payload_bytes").alias("full_bytes"),
-        F.col("payload_digest").alias("full_digest"),
+    originals = records.where("record_type <> 'revisit'").groupBy(F.col("record_id").alias("original")).agg(
+        F.max(F.struct("payload_bytes", "payload_digest")).alias("full")
     )
-    joined = sized.join(originals, F.col("refers_to") == F.col("original"), "left")
+    joined = records.join(originals, F.col("refers_to") == F.col("original"), "left")
     return joined.withColumns({
-        "payload_bytes": F.coalesce("payload_bytes", "full_bytes"),
-        "payload_digest": F.coalesce("full_digest", "payload_digest"),
-    }).drop("original", "full_bytes", "full_digest")
+        "payload_bytes": F.coalesce("payload_bytes", "full.payload_bytes"),
+        "payload_digest": F.coalesce("full.payload_digest", "payload_digest"),
+    }).drop("original", "full")
