@@ -41,6 +41,7 @@ SLICE_NODES = 2048  # nodes of a branch that one task compares with as many othe
 # large one after some steps, when few nodes are left in it that are not like the group.
 GROUP_NODES = 64
 GROUP_DEPTH = 4
+SKETCHES = 8192  # sketches of nodes, and of members of a group, that one task compares
 VISITORS = 256  # nodes that one task compares with members of a group, and those members
 MEMBERS = 4096
 
@@ -121,10 +122,71 @@ def first_links(visitors: list[np.ndarray], members: list[np.ndarray], percent:
             yield number, int(similar[0])
 
 
+def close_sketches(visitors: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Which visitors have a member whose sketch differs in at most MAX_DIFFERENCES tokens."""
+    close = np.zeros(len(visitors), bool)
+    for at in range(0, len(visitors), 256):
+        total = np.zeros((len(visitors[at : at + 256]), len(members)), np.uint16)
+        for own, other in zip(visitors[at : at + 256].T, members.T):
+            x = own[:, None] ^ other
+            x |= x >> np.uint64(1)
+            x |= x >> np.uint64(2)
+            total += np.bitwise_count(x & np.uint64(0x1111111111111111))
+        close[at : at + 256] = (total <= MAX_DIFFERENCES).any(1)
+    return close
+
+
+def likely_visits(nodes: DataFrame, met: DataFrame) -> DataFrame:
+    """The rows of `met` (node, component) whose node may be similar to a member of the group.
+
+    Sketches are compared in tiles of some nodes and some members; only what passes here is
+    worth comparing on whole texts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, ids, visitors = None, np.zeros(0, np.int64), np.zeros((0, SKETCH_TOKENS // 16), np.uint64)
+        for batch in batches:
+            tiles, rows, groups, visiting = (
+                batch[c].to_numpy(zero_copy_only=False) for c in ("tile", "node", "component", "visiting")
+            )
+            bits = batch["bits"].flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+            edges = np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1])) if len(tiles) else []
+            for start, end in zip(edges, [*edges[1:], len(tiles)]):
+                if tiles[start] != tile:
+                    tile, ids, visitors = tiles[start], ids[:0], visitors[:0]
+                split = start + int(visiting[start:end].sum())  # visitors come first
+                ids, visitors = np.append(ids, rows[start:split]), np.concatenate((visitors, bits[start:split]))
+                if len(ids) and split < end:
+                    found = ids[close_sketches(visitors, bits[split:end])]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found), pa.array(np.full(len(found), groups[split]))], names=["node", "component"]
+                    )
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / SKETCHES).alias(name))
+
+    sizes = parts(met, "rows").join(parts(nodes, "columns"), "component")
+    own = {True: ("rows", "columns"), False: ("columns", "rows")}
+
+    def placed(rows: DataFrame, visiting: bool) -> DataFrame:
+        mine, others = own[visiting]
+        part, every = F.pmod(F.xxhash64("node"), F.col(mine)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1))
+        cut = rows.join(sizes, "component").select("node", "component", "bits", part.alias(mine), every.alias(others))
+        return cut.select(
+            F.xxhash64("component", "rows", "columns").alias("tile"), F.lit(visiting).alias("visiting"),
+            "node", "component", "bits",
+        )
+
+    visitors = met.join(nodes.select("node", "bits"), "node")
+    both = placed(visitors, True).union(placed(nodes.select("node", "component", "bits"), False))
+    ordered = both.repartition("tile").sortWithinPartitions("tile", F.desc("visiting"))
+    return ordered.mapInArrow(releasing(run), "node long, component long").distinct()
+
+
 def group_links(texts: DataFrame, nodes: DataFrame, met: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) from nodes to members of the groups they have met, (node, component).
 
-    Every node is compared with all members on the full sets. The pairs of a group are cut
+    `met` holds what `likely_visits` has let through; its nodes are compared with all members
+    on the full sets. The pairs of a group are cut
     into tiles of some nodes and some members, so a text travels once for many pairs.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,7 +351,8 @@ def similar_components(docs: DataFrame, scratch: Scratch, width: int = 5, percen
         )
     pairs, met = branch_pairs(grouped, scratch)
     more = scratch.save(confirm(texts, scratch.save(pairs, "candidates"), width, percent), "branch-links")
-    to_groups = scratch.save(group_links(texts, grouped, scratch.save(met, "met"), width, percent), "group-links")
+    likely = scratch.save(likely_visits(grouped, scratch.save(met, "met")), "likely")
+    to_groups = scratch.save(group_links(texts, grouped, likely, width, percent), "group-links")
     versions = usable.join(classes, "set_key").where("id <> node").select(F.col("node").alias("a"), F.col("id").alias("b"))
     shared_ids = versions.join(classes.select(F.col("node").alias("b")).distinct(), "b", "left_semi").select("a", "b")
     edges = links.union(more).union(to_groups).union(shared_ids)
