@@ -35,3 +35,10 @@ def test_backtest_beats_the_last_week(spark, data_dir, folder):
     )
     error = sum((r.actual_sales - r.forecast_sales) ** 2 for r in rows)
     assert error <= repeated, (error, repeated)
+
+
+def test_refunds_never_make_a_negative_forecast(spark):
+    last = date(2024, 3, 31)
+    rows = [("A", last - timedelta(days=k), -5.0 if k % 7 else 5.0) for k in range(70)]
+    got = branch_sales_forecast(spark.createDataFrame(rows, "branch string, date date, total double")).collect()
+    assert {r.forecast_sales for r in got} == {0.0, 5.0}
