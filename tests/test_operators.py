@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.holidays import holiday_lookup, tag_holidays
 from tillroll.operators.ordering import assign_row_ids
-from tillroll.operators.profiling import correlation_matrix, linear_fit
+from tillroll.operators.profiling import correlation_matrix, describe_numeric, linear_fit
 from tillroll.operators.quantiles import box_stats, exact_quantiles
 from tillroll.operators.relational import latest_by_version
 from tillroll.plans.star import price_segment
@@ -93,6 +93,31 @@ def test_correlation_pairs_drop_nulls_and_constant_columns_give_null(spark):
     assert math.isclose(got[("a", "d")], float(np.corrcoef([2, 3, 4], [1.0, 2.0, 2.5])[0, 1]), rel_tol=1e-12)
 
 
+def test_correlations_over_groups_of_missing_values(spark):
+    rng = random.Random(11)
+    rows = [tuple(None if rng.random() < 0.2 else x for x in (v, 3 * v + rng.gauss(0, 9), 4.761904762, 1e6 + rng.random()))
+            for v in (rng.gauss(50, 20) for _ in range(900))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(7)
+    got = {(r.col_a, r.col_b): r.r for r in correlation_matrix(df, ["a", "b", "c", "d"]).collect()}
+    for i, a in enumerate("abcd"):
+        for j, b in enumerate("abcd"):
+            both = np.array([(r[i], r[j]) for r in rows if r[i] is not None and r[j] is not None])
+            if "c" in (a, b):
+                assert got[a, b] is None
+            else:
+                assert math.isclose(got[a, b], np.corrcoef(both.T)[0, 1], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_numeric_description_of_single_equal_and_missing_values(spark):
+    rows = [("x", 1.5, None, 7, 0.1), ("y", -4.0, None, None, 0.1), ("z", 10.25, None, None, 0.1)]
+    df = spark.createDataFrame(rows, "t string, a double, b double, c int, d double")
+    got = {r.column_name: tuple(r)[1:] for r in describe_numeric(df).collect()}
+    a = [1.5, -4.0, 10.25]
+    assert got["a"] == pytest.approx((3, np.mean(a), np.std(a, ddof=1), -4.0, -1.25, 1.5, 5.875, 10.25))
+    assert got["b"] == (0, *[None] * 7) and got["c"] == (1, 7.0, None, *[7.0] * 5)
+    assert got["d"] == (3, 0.1, 0.0, *[0.1] * 5) and set(got) == set("abcd")
+
+
 @pytest.fixture()
 def calendar(spark):
     rows = [

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField, StructType
 
-from tillroll.operators.quantiles import exact_quantiles
+from tillroll.operators.quantiles import quantiles_from_counts, value_counts
 
 
 def _q(name: str) -> str:
@@ -64,30 +64,30 @@ def _long_values(df: DataFrame, columns: list[str], value_type: str) -> DataFram
     return _stack(cast, entries, ["column_name", "value"]).filter(F.col("value").isNotNull())
 
 
-def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per column: count, mean, std (sample; null below 2 values), min,
-    exact quartiles q25, q50, q75 and max, over the non-null values.
+def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per column (by default every numeric one): count, mean, std (sample; null
+    below 2 values), min, exact quartiles q25, q50, q75 and max, over the non-null values.
 
-    The moments are one wide aggregate over the rows; the quartiles come from the
-    (column, value, count) table of `exact_quantiles`.
+    The rows are read once and reduced to the number of rows per column and value; all
+    figures come from that table.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(_q(c)).cast("double")
-        n = F.count(v)
-        aggs += [
-            n.cast("bigint").alias(f"_n{i}"),
-            F.avg(v).alias(f"_mean{i}"),
-            F.when(n >= 2, F.stddev_samp(v)).alias(f"_std{i}"),
-            F.min(v).alias(f"_min{i}"),
-            F.max(v).alias(f"_max{i}"),
-        ]
-    entries = [(c, [f"_n{i}", f"_mean{i}", f"_std{i}", f"_min{i}", f"_max{i}"]) for i, c in enumerate(columns)]
-    moments = _stack(df.agg(*aggs), entries, ["column_name", "count", "mean", "std", "min", "max"])
-    longv = _long_values(df, columns, "double")
-    quartiles = exact_quantiles(longv, ["column_name"], "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
-    return moments.join(quartiles.drop("n"), "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+    columns = numeric_columns(df) if columns is None else columns
+    counts = value_counts(_long_values(df, columns, "double"), ["column_name"], "value")
+    v, w = F.col("_v"), F.col("_w")
+    totals = counts.groupBy("column_name").agg(
+        F.sum(w).alias("count"), F.min(v).alias("min"), F.max(v).alias("max"), (F.sum(v * w) / F.sum(w)).alias("_mean"),
+    ).withColumn("mean", F.when(F.col("min") == F.col("max"), F.col("min")).otherwise(F.col("_mean")))
+    # One row per column, so the broadcast is bounded by the table's width.
+    squares = counts.join(F.broadcast(totals.select("column_name", "mean")), "column_name").groupBy("column_name").agg(
+        F.sum(w * (v - F.col("mean")) * (v - F.col("mean"))).alias("_squares")
+    )
+    quartiles = quantiles_from_counts(counts, ["column_name"], {"q25": 0.25, "q50": 0.5, "q75": 0.75}).drop("n")
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    found = names.join(totals, "column_name", "left").join(squares, "column_name", "left")
+    std = F.when(F.col("count") >= 2, F.sqrt(F.col("_squares") / (F.col("count") - 1)))
+    return found.join(quartiles, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", std.alias("std"),
+        "min", "q25", "q50", "q75", "max",
     )
 
 
@@ -113,39 +113,59 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of `columns`, each pair over the rows where
     both are non-null; null with fewer than two such rows or a constant column.
 
-    One aggregate computes the co-moments of every unordered pair.
+    Rows are first grouped by which of the columns they lack. Within a group all pairs are
+    over the same rows, so they share one count and one mean per column, and each pair adds
+    a single co-moment. The groups, at most one per set of missing columns, are then merged
+    pair by pair.
     """
     cols = [F.col(_q(c)).cast("double") for c in columns]
-    aggs = []
-    pairs = []
-    for i in range(len(columns)):
-        for j in range(i, len(columns)):
-            x, y = cols[i], cols[j]
-            tag = f"{i}_{j}"
-            pairs.append((i, j, tag))
-            aggs.extend(
-                [
-                    F.regr_count(y, x).alias(f"n_{tag}"),
-                    F.regr_sxy(y, x).alias(f"sxy_{tag}"),
-                    F.regr_sxx(y, x).alias(f"sxx_{tag}"),
-                    F.regr_syy(y, x).alias(f"syy_{tag}"),
-                ]
-            )
-    row = df.agg(*aggs)
-    r_cols = []
-    for i, j, tag in pairs:
-        n, sxy, sxx, syy = (F.col(f"{p}_{tag}") for p in ("n", "sxy", "sxx", "syy"))
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        r_cols.append(r.alias(f"r_{tag}"))
-    rs = row.select(*r_cols)
-    entries = []
-    for i, j, tag in pairs:
-        entries.append((f"{columns[i]}\u0000{columns[j]}", [f"r_{tag}"]))
-        if i != j:
-            entries.append((f"{columns[j]}\u0000{columns[i]}", [f"r_{tag}"]))
-    stacked = _stack(rs, entries, ["_pair", "r"])
-    parts = F.split(F.col("_pair"), "\u0000")
-    return stacked.select(parts[0].alias("col_a"), parts[1].alias("col_b"), F.col("r").cast("double"))
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    numbers = df.select(*[c.alias(f"_x{i}") for i, c in enumerate(cols)])
+    groups = numbers.groupBy(F.array(*[c.isNull() for c in numbers]).alias("_missing")).agg(
+        F.count(F.lit(1)).cast("double").alias("_n"),
+        *[F.avg(f"_x{i}").alias(f"_mean{i}") for i in range(len(columns))],
+        *[F.min(f"_x{i}").alias(f"_min{i}") for i in range(len(columns))],
+        *[F.max(f"_x{i}").alias(f"_max{i}") for i in range(len(columns))],
+        *[F.covar_pop(f"_x{i}", f"_x{j}").alias(f"_c{i}_{j}") for i, j in pairs],
+    )
+
+    # Means and moments of equal values may be off by a rounding error, which would make a
+    # constant column look varied. Such columns are told by their range.
+    def constant(i: int) -> Column:
+        return F.col(f"_min{i}") == F.col(f"_max{i}")
+
+    def mean(i: int) -> Column:
+        return F.when(constant(i), F.col(f"_max{i}")).otherwise(F.col(f"_mean{i}"))
+
+    def moment(i: int, j: int) -> Column:
+        return F.when(constant(i) | constant(j), 0.0).otherwise(F.col(f"_c{i}_{j}") * F.col("_n"))
+
+    moments = groups.select(F.explode(F.array(*(
+        F.struct(
+            F.lit(i).alias("i"), F.lit(j).alias("j"), F.col("_n").alias("n"), mean(i).alias("x"), mean(j).alias("y"),
+            moment(i, i).alias("xx"), moment(j, j).alias("yy"), moment(i, j).alias("xy"),
+        ) for i, j in pairs
+    ))).alias("m")).select("m.*")
+    state = ("n", "x", "y", "xx", "yy", "xy")
+
+    def merge(s: Column, m: Column) -> Column:
+        n, dx, dy = s["n"] + m["n"], m["x"] - s["x"], m["y"] - s["y"]
+        weight = s["n"] * m["n"] / n
+        merged = (n, s["x"] + dx * m["n"] / n, s["y"] + dy * m["n"] / n, s["xx"] + m["xx"] + dx * dx * weight,
+                  s["yy"] + m["yy"] + dy * dy * weight, s["xy"] + m["xy"] + dx * dy * weight)
+        return F.struct(*(v.alias(name) for v, name in zip(merged, state)))
+
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    parts = moments.groupBy("i", "j").agg(F.sort_array(F.collect_list(F.when(both, F.struct(*state)))).alias("parts"))
+    rest = F.slice("parts", 2, F.greatest(F.size("parts") - 1, F.lit(0)))
+    merged = parts.select("i", "j", F.aggregate(rest, F.get("parts", F.lit(0)), merge).alias("s"))
+    varied = (F.col("s.n") >= 2) & (F.col("s.xx") > 0) & (F.col("s.yy") > 0)
+    r = F.when(varied, F.col("s.xy") / (F.sqrt("s.xx") * F.sqrt("s.yy")))
+    names = F.array(*map(F.lit, columns))
+    both_ways = F.array_distinct(F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j"))))
+    return merged.select(r.alias("r"), F.explode(both_ways).alias("p")).select(
+        F.get(names, F.col("p.i")).alias("col_a"), F.get(names, F.col("p.j")).alias("col_b"), "r"
+    )
 
 
 FIT_SCHEMA = StructType([StructField("term", StringType()), StructField("coefficient", DoubleType())])

@@ -30,6 +30,7 @@ from tillroll.functions.columns import (
 )
 from tillroll.operators.quantiles import box_stats
 from tillroll.operators.relational import complete_grid, share_of_total, top_k
+from tillroll.session import ensure_checkpoint_dir
 
 
 def _not_null(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -74,18 +75,26 @@ def monthly_branch_sales(lines: DataFrame) -> DataFrame:
 
 
 def _branch_figures(lines: DataFrame) -> DataFrame:
-    return (
-        _not_null(lines, ["branch", "city"])
-        .groupBy("branch", "city")
-        .agg(
-            money_total("total").alias("total_sales"),
-            exact_mean("total").alias("avg_transaction"),
-            _transactions(),
-            exact_mean("rating").alias("avg_rating"),
-        )
+    return lines.groupBy("branch", "city").agg(
+        money_total("total").alias("total_sales"),
+        exact_mean("total").alias("avg_transaction"),
+        _transactions(),
+        exact_mean("rating").alias("avg_rating"),
     )
 
 
+def _every_pair(figures: DataFrame, keys: list[str], fills: dict) -> DataFrame:
+    """Figures of every pair of known keys, from those of the pairs that occur.
+
+    `figures` has rows with a null key too, as their other key is a known one. It is stored,
+    so that the lines behind it are read once for the figures and both lists of keys.
+    """
+    ensure_checkpoint_dir(figures.sparkSession)
+    figures = figures.checkpoint()
+    domains = [_not_null(figures, [k]).select(k).distinct() for k in keys]
+    return complete_grid(_not_null(figures, keys), domains, keys, fills)
+
+
 def _round_branch(df: DataFrame) -> DataFrame:
     return df.select(
         "branch",
@@ -104,14 +113,10 @@ def branch_performance(lines: DataFrame, observed: bool = True) -> DataFrame:
     With `observed=False` every pair of a known branch and a known city is listed,
     empty pairs with zero sales and transactions and no averages.
     """
-    figures = _branch_figures(lines)
-    if not observed:
-        branches = _not_null(lines, ["branch"]).select("branch").distinct()
-        cities = _not_null(lines, ["city"]).select("city").distinct()
-        figures = complete_grid(
-            figures, [branches, cities], ["branch", "city"], {"total_sales": 0.0, "transactions": 0}
-        )
-    return _round_branch(figures)
+    keys = ["branch", "city"]
+    if observed:
+        return _round_branch(_branch_figures(_not_null(lines, keys)))
+    return _round_branch(_every_pair(_branch_figures(lines), keys, {"total_sales": 0.0, "transactions": 0}))
 
 
 def branch_sales_share(lines: DataFrame) -> DataFrame:
@@ -160,25 +165,21 @@ def product_margin(lines: DataFrame) -> DataFrame:
     return with_margin.orderBy(F.col("margin_pct").desc_nulls_last(), "product_line")
 
 
+def _segment_figures(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("customer_type", "gender").agg(
+        _transactions(), money_total("total").alias("total_sales"), exact_mean("rating").alias("avg_rating")
+    )
+
+
 def customer_segments(lines: DataFrame) -> DataFrame:
     """Per (customer_type, gender) that occurs: transactions, sales, average rating."""
-    return (
-        _not_null(lines, ["customer_type", "gender"])
-        .groupBy("customer_type", "gender")
-        .agg(_transactions(), money_total("total").alias("total_sales"), exact_mean("rating").alias("avg_rating"))
-    )
+    return _segment_figures(_not_null(lines, ["customer_type", "gender"]))
 
 
 def customer_segments_all(lines: DataFrame) -> DataFrame:
     """Customer segment figures for every type and gender pair, empty ones included."""
-    types = _not_null(lines, ["customer_type"]).select("customer_type").distinct()
-    genders = _not_null(lines, ["gender"]).select("gender").distinct()
-    return complete_grid(
-        customer_segments(lines),
-        [types, genders],
-        ["customer_type", "gender"],
-        {"transactions": 0, "total_sales": 0.0},
-    ).select("customer_type", "gender", "transactions", "total_sales", "avg_rating")
+    grid = _every_pair(_segment_figures(lines), ["customer_type", "gender"], {"transactions": 0, "total_sales": 0.0})
+    return grid.select("customer_type", "gender", "transactions", "total_sales", "avg_rating")
 
 
 def spend_box_stats(lines: DataFrame) -> DataFrame:
