@@ -7,7 +7,9 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import (
     decontamination, near_duplicates, packing, quality, repeated_passages, secrets, site_lines, toxicity,
@@ -198,6 +200,33 @@ def test_quality_counts_and_verdicts(spark):
     assert all(found[k].kept for k in range(len(TEXTS), len(TEXTS) + len(clean)))
 
 
+def with_common_words(seed: int, count: int) -> str:
+    """Made-up prose in which every third word is a common English one."""
+    pick = random.Random(seed)
+    return " ".join(w if k % 3 else pick.choice(quality.COMMON_WORDS["en"]) for k, w in enumerate(prose(seed, count).split()))
+
+
+def test_only_the_word_distance_rejects_prose_without_common_words(spark):
+    texts = [with_common_words(k, 240) for k in range(40)] + [prose(99, 240), prose(98, 60)]
+    docs = documents(spark, texts).withColumn("lang", F.expr("if(doc_id % 2 = 0, 'en', null)"))
+    found = {r.doc_id: r for r in quality.judge(docs, Scratch(spark, "t")).collect()}
+
+    def shares(text):
+        words = [w.lower().rstrip(".,;:!?") for w in text.split()]
+        common = [words.count(w) / len(words) for w in quality.VOCABULARY]
+        return np.array([*common, 1 - sum(common)])
+
+    reference = np.mean([shares(texts[k]) for k in range(0, 41, 2)], axis=0)
+    for k, text in enumerate(texts[:41]):
+        own = shares(text)
+        mean = (own + reference) / 2
+        parts = [x[x > 0] * np.log2(x[x > 0] / mean[x > 0]) for x in (own, reference)]
+        assert found[k].word_distance == pytest.approx(np.sqrt((parts[0].sum() + parts[1].sum()) / 2), abs=1e-6)
+        assert found[k].character_distance <= quality.MAX_CHARACTER_DISTANCE and not found[k].base_failed
+        assert found[k].kept == (k < 40)
+    assert found[41].word_distance is None and found[41].kept
+
+
 def test_boilerplate_lines_go_but_copies_stay(spark):
     pages = [f"Home | About\n{prose(k, 60)}\n\nAll rights reserved" for k in range(20)] + ["Copied\nlines\nonly"] * 30
     found = site_lines.drop_boilerplate(documents(spark, pages), Scratch(spark, "t")).collect()

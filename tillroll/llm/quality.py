@@ -1,8 +1,9 @@
 """Quality rules for documents: repetition counts and distance from ordinary language.
 
 The second rule compares two histograms of each document with references learned from
-all documents of a language: shares of character classes, and shares of that language's
-most common words. The distance is Jensen-Shannon's, from 0 (equal) to 1 (disjoint).
+all documents of a language: shares of character classes, and shares of common words among
+all words, with the other words as one more class. The distance is Jensen-Shannon's, from 0
+(equal) to 1 (disjoint).
 A document is judged by the reference it is closest to, so a wrong language mark or a
 text in two languages does not count against it. Everything is built-in expressions.
 """
@@ -42,10 +43,11 @@ MAX_REPEATED_PERCENT = 20
 
 # Below these sizes a histogram says too little to reject a text.
 MIN_CHARACTERS = 200
-MIN_COMMON_WORDS = 30
+MIN_JUDGED_WORDS = 100
 
 MAX_CHARACTER_DISTANCE = 0.16
-MAX_WORD_DISTANCE = 0.7
+# A text without any common word is about 0.38 from ordinary language.
+MAX_WORD_DISTANCE = 0.37
 
 
 def words(text: Column) -> Column:
@@ -145,39 +147,44 @@ def character_distance(shares: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(parts / 2, F.lit(0.0)))
 
 
-def word_distance(counts: Column, total: Column, reference: dict[str, float]) -> Column:
-    """Jensen-Shannon distance of a text's common words from a reference.
+def word_distance(counts: Column, common: Column, total: Column, reference: dict[str, float]) -> Column:
+    """Jensen-Shannon distance of a text's words from a reference.
 
-    A reference word that the text lacks adds its whole share, so only words that occur
-    are visited.
+    `common` of the `total` words are common ones; all others are one class, which has the
+    share that `reference` leaves. A reference word that the text lacks adds its whole
+    share, so only words that occur are visited.
     """
     shares = F.create_map(*(F.lit(x) for pair in reference.items() for x in pair))
+    known = sum(reference.values())
+    p_other, q_other = 1 - common / F.greatest(total, F.lit(1)), F.lit(1 - known)
+    mean = (p_other + q_other) / 2
+    start = F.lit(known) + divergence_term(p_other, mean) + divergence_term(q_other, mean)
 
     def add(state: Column, entry: Column) -> Column:
         p, q = entry["n"] / total, F.coalesce(F.element_at(shares, entry["word"]), F.lit(0.0))
         return state + divergence_term(p, (p + q) / 2) + divergence_term(q, (p + q) / 2) - q
 
-    return F.sqrt(F.greatest(F.aggregate(counts, F.lit(1.0), add) / 2, F.lit(0.0)))
+    return F.sqrt(F.greatest(F.aggregate(counts, start, add) / 2, F.lit(0.0)))
 
 
 def references(measured: DataFrame) -> dict[str, tuple[list[float], dict[str, float]]]:
     """Mean histograms of each language in COMMON_WORDS, over all its long enough documents."""
     usable = measured.where(
-        (F.col("n_common") >= MIN_COMMON_WORDS) & (F.col("word_chars") >= MIN_CHARACTERS)
+        (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.col("word_chars") >= MIN_CHARACTERS)
         & F.col("lang").isin(list(COMMON_WORDS))
     )
     classes = [F.avg(F.get("characters", F.lit(k))) for k in range(len(CHARACTER_CLASSES) + 1)]
-    characters = usable.groupBy("lang").agg(F.array(*classes).alias("shares")).collect()
+    characters = usable.groupBy("lang").agg(F.array(*classes).alias("shares"), F.count(F.lit(1)).alias("n")).collect()
     shares = (
-        usable.select("lang", "n_common", F.explode("common_words").alias("w"))
+        usable.select("lang", "n_words", F.explode("common_words").alias("w"))
         .groupBy("lang", F.col("w.word").alias("word"))
-        .agg(F.sum(F.col("w.n") / F.col("n_common")).alias("share"))
+        .agg(F.sum(F.col("w.n") / F.col("n_words")).alias("share"))
         .collect()
     )
     result = {}
     for row in characters:
-        own = {r["word"]: r["share"] for r in shares if r["lang"] == row["lang"]}
-        result[row["lang"]] = row["shares"], {w: s / sum(own.values()) for w, s in sorted(own.items())}
+        own = dict.fromkeys(VOCABULARY, 0.0) | {r["word"]: r["share"] for r in shares if r["lang"] == row["lang"]}
+        result[row["lang"]] = row["shares"], {w: s / row["n"] for w, s in sorted(own.items())}
     return dict(sorted(result.items()))
 
 
@@ -187,26 +194,27 @@ def judge(docs: DataFrame, scratch: Scratch, id_column: str = "doc_id", text_col
 
     Returns the id, `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`,
     `base_failed` (too few words, or too many of them repeated), `character_distance`,
-    `word_distance` and `kept`. A distance is null where the text is too short for it or
-    its language has no reference; a null distance never rejects. Null and empty texts
-    have no words and so fail. Repeated rows are judged alike, each on its own.
+    `word_distance` and `kept`. A distance is null where the text is too short for it or is
+    marked with a language that has no reference; a null distance never rejects. Texts
+    without a language mark are judged like others. Null and empty texts have no words and
+    so fail. Repeated rows are judged alike, each on its own.
     """
     measured = scratch.save(measures(docs, id_column, text_column, language_column), "measures")
     known = references(measured)
 
-    has_reference = F.col("lang").isin(list(known))
+    has_reference = F.col("lang").isNull() | F.col("lang").isin(list(known))
 
     def nearest(distances: list[Column], enough: Column) -> Column:
         return F.when(enough & has_reference, F.array_min(F.array(*distances))).cast("double")
 
     by_character = [character_distance(F.col("characters"), c) for c, _ in known.values()]
-    by_word = [word_distance(F.col("common_words"), F.col("n_common"), w) for _, w in known.values()]
+    by_word = [word_distance(F.col("common_words"), F.col("n_common"), F.col("n_words"), w) for _, w in known.values()]
     judged = measured.select(
         "*",
         ((F.col("n_words") < MIN_WORDS)
          | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).alias("base_failed"),
         nearest(by_character, F.col("word_chars") >= MIN_CHARACTERS).alias("character_distance"),
-        nearest(by_word, F.col("n_common") >= MIN_COMMON_WORDS).alias("word_distance"),
+        nearest(by_word, F.col("n_words") >= MIN_JUDGED_WORDS).alias("word_distance"),
     )
     ordinary = (F.coalesce("character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE) & (
         F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE
