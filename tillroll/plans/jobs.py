@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import profiling
 from tillroll.operators.holidays import holiday_lookup, tag_holidays
 from tillroll.plans import (
-    analysis, built, extend, forecast, normalized, repair, reports, star, stored, versions, warehouse,
+    analysis, built, extend, forecast, normalized, partials, repair, reports, star, stored, versions, warehouse,
 )
 from tillroll.sources import holidays as holiday_sources
 from tillroll.sources.feed import NUMERIC_COLUMNS, SALE_COLUMNS, redelivery_changes as delivery_changes, valid_lines
@@ -73,6 +73,16 @@ def monthly_branch_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_branch_sales(sales_lines(spark, source_dir))
 
 
+def incremental_sales_figures(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Headline, monthly, branch, product and customer figures from partial results per file.
+
+    Run it again with the same target folder and only new deliveries are parsed.
+    """
+    target = target_dir or new_target(spark)
+    partials.refresh(read_source(spark, source_dir, SALES_FEED), target)
+    return partials.figures(spark, target)
+
+
 def branch_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.branch_performance(sales_lines(spark, source_dir), observed=True)
 
