@@ -259,7 +259,9 @@ def branch_pairs(nodes: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFra
         found = pairs if found is None else found.union(pairs)
         if depth == MAX_DEPTH or large.isEmpty():
             break
-        members = chosen_paths(large.select("tree", "path", "node").join(nodes, "node"), depth + 1)
+        # A node is in a few branches of each tree; its tokens travel once for all of them.
+        branches = large.groupBy("node").agg(F.collect_list(F.struct("tree", "path")).alias("branches"))
+        members = chosen_paths(branches.join(nodes, "node").select(F.inline("branches"), *nodes.columns), depth + 1)
     return found.distinct(), met.distinct()
 
 
