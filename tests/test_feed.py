@@ -128,3 +128,10 @@ def test_extra_and_reordered_columns_do_not_matter(feed):
 
 def test_result_does_not_depend_on_partitioning(feed):
     assert sorted(valid_lines(feed.repartition(7)).collect()) == sorted(valid_lines(feed.coalesce(1)).collect())
+
+
+def test_cells_are_parsed_where_they_are_read(feed):
+    """Only the columns in use travel in the feed's one shuffle, as typed values."""
+    plan = valid_lines(feed).select("total")._jdf.queryExecution().optimizedPlan().toString()
+    copies = plan[plan.index("Aggregate"):].splitlines()[0]
+    assert "total" in copies and "city" not in copies and "cogs" not in copies
