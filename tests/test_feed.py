@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.sources.feed import (
+    redelivery_changes,
     MissingColumnsError,
     SALE_COLUMNS,
     quarantined_lines,
@@ -135,3 +136,9 @@ def test_cells_are_parsed_where_they_are_read(feed):
     plan = valid_lines(feed).select("total")._jdf.queryExecution().optimizedPlan().toString()
     copies = plan[plan.index("Aggregate"):].splitlines()[0]
     assert "total" in copies and "city" not in copies and "cogs" not in copies
+
+
+def test_only_lines_of_redelivered_files_move(feed):
+    """The list of deliveries is broadcast, whatever size Spark expects it to have."""
+    plan = redelivery_changes(feed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
