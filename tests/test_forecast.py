@@ -42,3 +42,17 @@ def test_refunds_never_make_a_negative_forecast(spark):
     rows = [("A", last - timedelta(days=k), -5.0 if k % 7 else 5.0) for k in range(70)]
     got = branch_sales_forecast(spark.createDataFrame(rows, "branch string, date date, total double")).collect()
     assert {r.forecast_sales for r in got} == {0.0, 5.0}
+
+
+def test_reads_the_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(rows):
+        for batch in rows:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [("A", date(2024, 3, 31) - timedelta(days=k), 5.0) for k in range(70)]
+    lines = spark.createDataFrame(rows, "branch string, date date, total double")
+    assert len(branch_sales_forecast(lines.mapInArrow(seen, lines.schema)).collect()) == 56
+    assert read.value == len(rows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import money_total
+from tillroll.session import ensure_checkpoint_dir
 
 HORIZON_DAYS = 28
 # A weekday's forecast is its mean over so many weeks, or since the branch's first line.
@@ -19,8 +20,11 @@ def branch_sales_forecast(lines: DataFrame) -> DataFrame:
     forecast starts, days without lines counting as 0. Weeks before a branch's first line
     don't count. The backtest uses only lines dated before its first day; branches without
     any such line have no rows.
+
+    The daily sales are checkpointed, as five steps read them: the lines are read once.
     """
-    daily = lines.groupBy("branch", "date").agg(money_total("total").alias("sales"))
+    ensure_checkpoint_dir(lines.sparkSession)
+    daily = lines.groupBy("branch", "date").agg(money_total("total").alias("sales")).checkpoint()
     end = F.broadcast(daily.agg(F.max("date").alias("last_day")))
     starts = F.array(F.date_add("last_day", 1 - HORIZON_DAYS), F.date_add("last_day", 1))
     ages = daily.groupBy("branch").agg(F.min("date").alias("first_day")).crossJoin(end)
