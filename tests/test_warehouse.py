@@ -3,6 +3,7 @@ load resumed without loss or duplication, and a star schema that joins back."""
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.plans import jobs, warehouse
 from tillroll.plans.normalized import NDS_TABLES
 from tillroll.sources.feed import valid_lines
-from tillroll.sources.tables import read_source
+from tillroll.sources.tables import read_source, stored_measures
 from tillroll.streaming.feed_stream import LANDED_SCHEMA
 
 STEP_TABLES = [warehouse.RAW_TABLE, *(n for n, _ in NDS_TABLES), *warehouse.DDS_TABLES]
@@ -142,3 +143,14 @@ def test_resume_redoes_what_was_damaged(spark, small_dir, target):
     empty.write.mode("overwrite").parquet(path)
     assert sorted(warehouse.build_warehouse(feed, calendar, target, resume=True).collect()) == built
     assert spark.read.parquet(path).count() == dict(built)["fact_sales"]
+
+
+def test_lookups_are_built_from_the_categories(spark, target):
+    feed = _delivery(spark, datetime(2020, 1, 1), ["1", "2", "3"])
+    with warehouse.numbered_lines(valid_lines(feed), target) as lines:
+        assert lines.categories.count() == 1
+        assert lines.measures == stored_measures(valid_lines(feed))
+        read = {name: build().inputFiles() for name, build in warehouse.nds_builders(lines)}
+        assert all("/categories/" in path for name in ("cities", "branches", "customers") for path in read[name])
+        assert all("/lines/" in path for path in read["invoice_items"])
+    assert os.listdir(target) == []
