@@ -4,15 +4,16 @@ seven-line file gives its hand-computed figures."""
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators.holidays import holiday_lookup, tag_holidays
 from tillroll.plans import reports, star
 from tillroll.sources import holidays as holiday_sources
 from tillroll.sources.feed import MissingColumnsError, valid_lines
-from tillroll.sources.landed_csv import read_landed_csv
+from tillroll.sources.landed_csv import lines_of_files, read_landed_csv
 
 # Seven made-up sale lines: a two-line invoice, a missing rating, padded and unpadded
 # dates, a price on a segment edge and a constant column.
@@ -112,3 +113,12 @@ def test_missing_headers_are_named(spark, target):
     with pytest.raises(MissingColumnsError) as err:
         read_landed_csv(spark, path)
     assert "City" in str(err.value) and "Rating" in str(err.value)
+
+
+def test_whole_files_are_split_by_many_tasks(spark):
+    files = spark.createDataFrame(
+        [(f"/in/pos{k:02}.csv", datetime(2019, 1, 4), SEVEN_LINES) for k in range(40)],
+        "path string, modified_at timestamp, content string",
+    ).coalesce(1)
+    found = lines_of_files(files).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == 280 and len(found) > 1
