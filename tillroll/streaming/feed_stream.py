@@ -26,9 +26,9 @@ from tillroll.functions.columns import MONEY_SUM_TYPE
 from tillroll.plans.warehouse import run_time, store_lines
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.feed import (
-    QUARANTINE_SCHEMA, RAW_SCHEMA, SALE_COLUMNS, counted_lines, parse_lines, require_columns,
+    QUARANTINE_SCHEMA, RAW_SCHEMA, SALE_COLUMNS, counted_lines, parse_lines, repeated_keys, require_columns,
 )
-from tillroll.sources.tables import append_batches, exists, read_batches, read_journal
+from tillroll.sources.tables import append_batches, exists, read_batches, read_journal, staged
 
 LANDED_SCHEMA = "batch_id string, received_at timestamp, line_no int, " + ", ".join(f"{c} string" for c in SALE_COLUMNS)
 DAILY_SCHEMA = (
@@ -75,11 +75,12 @@ class FeedStreamSink:
         require_columns(batch)
         ensure_checkpoint_dir(spark)
         known = self.landed(spark).join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
-        merged = append_batches(counted_lines(known.unionByName(batch.select(*known.columns))), batch, self.landed_path)
+        rows = known.unionByName(batch.select(*known.columns))
+        with staged(repeated_keys(rows), self.target) as repeated:
+            merged = append_batches(counted_lines(rows, repeated), batch, self.landed_path)
         if merged.isEmpty():
             return
-        parsed = parse_lines(merged).persist()
-        try:
+        with staged(parse_lines(merged), self.target) as parsed:
             store_lines(parsed, run_time(), self.raw_path, self.quarantine_path)
             contributions = parsed.filter(F.col("reject_reason").isNull()).groupBy(
                 "date", "batch_id", "branch", "invoice_id"
@@ -89,8 +90,6 @@ class FeedStreamSink:
                 F.sum("quantity").cast("bigint").alias("quantity"),
             )
             append_batches(contributions, parsed, self.daily_path)
-        finally:
-            parsed.unpersist()
 
     # ---- reading what the stream maintains ----
 
