@@ -7,6 +7,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.plans import warehouse
+from tillroll.sources import feed as feed_steps
 from tillroll.sources.feed import (
     redelivery_changes,
     MissingColumnsError,
@@ -142,3 +144,19 @@ def test_only_lines_of_redelivered_files_move(feed):
     """The list of deliveries is broadcast, whatever size Spark expects it to have."""
     plan = redelivery_changes(feed)._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in plan
+
+
+def test_load_sorts_only_lines_that_have_copies(spark, target, monkeypatch):
+    # Made-up lines of one file, three of them landed again, and lines of an earlier delivery.
+    rows = [line("b1", T2, no, invoice_id=f"inv-{no}") for no in range(400)]
+    rows += [line("b1", T2, no, invoice_id=f"inv-{no}") for no in (7, 7, 8, 399)]
+    rows += [line("b1", T1, 7), line("b2", T1, 7, total="x")]
+    landed = spark.createDataFrame(rows, ["batch_id", "received_at", "line_no", *SALE_COLUMNS]).withColumn(
+        "line_no", F.col("line_no").cast("int")
+    )
+    checked, remove = [], feed_steps.without_copies
+    monkeypatch.setattr(feed_steps, "without_copies", lambda lines: checked.append(lines.count()) or remove(lines))
+    raw = warehouse.load_raw_sales(landed, target, warehouse.run_time())
+    assert checked == [7]
+    assert sorted((r.line_no, r.invoice_id) for r in raw.collect()) == [(no, f"inv-{no}") for no in range(400)]
+    assert [(r.batch_id, r.reason) for r in warehouse.read_quarantine(spark, target).collect()] == [("b2", "bad_number")]
