@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans import star, stored, warehouse
-from tillroll.sources.feed import parsed_feed
-from tillroll.sources.tables import append_batches, staged, table_path, write_measured
+from tillroll.sources.feed import stored_feed
+from tillroll.sources.tables import append_batches, table_path, write_measured
 
 EXTENDED = "extended"
 COUNT_SCHEMA = "table_name string, kept_rows long, replaced_rows long, added_rows long, row_count long"
@@ -32,7 +32,7 @@ def extend_star_schema(tables: dict[str, DataFrame], feed: DataFrame, calendar:
     grows. Rejected lines go to the quarantine under `target`.
     """
     spark, loaded_at, counts = feed.sparkSession, warehouse.run_time(), []
-    with staged(parsed_feed(feed), target) as parsed:
+    with stored_feed(feed, target) as parsed:
         rejected = parsed.where("reject_reason is not null").select(
             "batch_id", "received_at", "line_no", F.col("reject_reason").alias("reason")
         )
