@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import MONEY_SUM_TYPE
-from tillroll.sources.feed import latest_deliveries, valid_lines
+from tillroll.sources.feed import latest_deliveries, stored_feed
 from tillroll.sources.tables import exists, staged, table_path
 
 LAYER = "partials"
@@ -72,16 +72,15 @@ def refresh(feed: DataFrame, target: str) -> int:
     with staged(new.drop("known_at"), target) as files:
         count = files.count()
         if count:
-            lines = valid_lines(feed.join(files, ["batch_id", "received_at"], "left_semi"))
-            wanted = lines.select("batch_id", *GROUPS, "invoice_id", "quantity", "total", "gross_income", "rating")
-            with staged(wanted, target) as parsed:
-                sums = parsed.groupBy("batch_id", *GROUPS).agg(
+            with stored_feed(feed.join(files, ["batch_id", "received_at"], "left_semi"), target) as parsed:
+                lines = parsed.where("reject_reason is null")
+                sums = lines.groupBy("batch_id", *GROUPS).agg(
                     F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
                     *(F.sum(F.col(c).cast(MONEY_SUM_TYPE)).alias(c) for c in ("total", "gross_income", "rating")),
                     F.count("rating").alias("ratings"),
                 )
                 _append(sums, target, "sums", run)
-                _append(parsed.select("batch_id", *GROUPS, "invoice_id").distinct(), target, "invoices", run)
+                _append(lines.select("batch_id", *GROUPS, "invoice_id").distinct(), target, "invoices", run)
             _append(files, target, "files", run)
     return count
 
