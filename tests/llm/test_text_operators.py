@@ -159,6 +159,26 @@ def test_texts_like_a_single_member_of_a_large_group_join_it(spark):
     assert {r.doc_id: r.component_id for r in found} == {k: 0 if k < linked else k for k in range(len(texts))}
 
 
+def test_members_of_large_branches_branch_once(spark):
+    """Made-up texts that all share half of their words, so that branches stay large for some steps."""
+    class Plans(Scratch):
+        branched = {}
+
+        def save(self, df, name):
+            if name.startswith(("branches", "members")):
+                plan = df._jdf.queryExecution().optimizedPlan().toString()
+                self.branched[name] = sum("explode(CASE WHEN" in line for line in plan.splitlines())
+            return super().save(df, name)
+
+    texts = [" ".join([*(f"w{k}" for k in range(40)), *(f"own{n}x{k}" for k in range(40))]) for n in range(600)]
+    scratch = Plans(spark, "t")
+    found = near_duplicates.similar_components(documents(spark, texts), scratch, width=1).collect()
+    assert all(r.doc_id == r.component_id for r in found)
+    deeper = {name: count for name, count in scratch.branched.items() if name != "branches-1"}
+    assert "branches-2" in deeper
+    assert all(count == name.startswith("members") for name, count in deeper.items())
+
+
 ITEMS = [("a", " ".join(BASE.split()[30:50])), ("b", "one, TWO"), ("c", None), ("d", "!"), (None, "x"), ("a", "one, two")]
 
 

@@ -259,9 +259,11 @@ def branch_pairs(nodes: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFra
         found = pairs if found is None else found.union(pairs)
         if depth == MAX_DEPTH or large.isEmpty():
             break
-        # A node is in a few branches of each tree; its tokens travel once for all of them.
+        # A node is in a few branches of each tree; its tokens travel once for all of them. The members
+        # are stored, as they are both counted and joined: members of large groups branch only once.
         branches = large.groupBy("node").agg(F.collect_list(F.struct("tree", "path")).alias("branches"))
-        members = chosen_paths(branches.join(nodes, "node").select(F.inline("branches"), *nodes.columns), depth + 1)
+        stepped = chosen_paths(branches.join(nodes, "node").select(F.inline("branches"), *nodes.columns), depth + 1)
+        members = scratch.save(stepped.drop("tokens"), f"members-{depth + 1}")
     return found.distinct(), met.distinct()
 
 
