@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import exact_text
 from tillroll.plans import warehouse
 from tillroll.sources import feed as feed_steps
 from tillroll.sources.feed import (
@@ -160,3 +161,11 @@ def test_load_sorts_only_lines_that_have_copies(spark, target, monkeypatch):
     assert checked == [7]
     assert sorted((r.line_no, r.invoice_id) for r in raw.collect()) == [(no, f"inv-{no}") for no in range(400)]
     assert [(r.batch_id, r.reason) for r in warehouse.read_quarantine(spark, target).collect()] == [("b2", "bad_number")]
+
+
+def test_cells_are_missing_or_kept_whatever_they_begin_with(spark):
+    """Made-up cells around the characters that tell most present cells from missing ones."""
+    missing = ["", " ", "NA", "\t NA\r\n", None]
+    present = ["N", "NAN", "M", "O", "!", "na", " x ", "0", "\x0bNA", "\u00a0NA", "\u00e9", "Nord"]
+    cells = spark.createDataFrame([(c,) for c in missing + present], "cell string")
+    assert [r[0] for r in cells.select(exact_text("cell")).collect()] == [None] * len(missing) + present
